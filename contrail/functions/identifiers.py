@@ -1,0 +1,14 @@
+"""Flight ids and aircraft registrations for generated events."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def flight_id(airline: Column, number: Column) -> Column:
+    """First two letters of the airline, upper-cased, followed by the number."""
+    return F.concat(F.upper(F.substring(airline, 1, 2)), number.cast("string"))
+
+
+def registration(prefix: str, char_code: Column) -> Column:
+    """A registration made of a fixed prefix and one character, given by its code."""
+    return F.concat(F.lit(prefix), F.char(char_code))
