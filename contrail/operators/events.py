@@ -50,12 +50,15 @@ def events_from_json(
     return parse_event_json(df, json_col, fields)
 
 
-def history_records(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+def history_records(
+    lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS, skip_blank: bool = True
+) -> DataFrame:
     """One record per non-blank history line, with event fields as exact text.
 
     Repeated lines stay: a flight id is no identity, and each line counts.
+    With ``skip_blank=False`` every line is a record, blank ones with null fields.
     """
-    return events_from_json(non_blank_lines(lines), "value", fields)
+    return events_from_json(non_blank_lines(lines) if skip_blank else lines, "value", fields)
 
 
 def topic_events(records: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:

@@ -10,6 +10,7 @@ from contrail.functions.times import format_rfc3339
 from contrail.operators import events as ev
 from contrail.operators import quality, serving, views
 from contrail.plans import table_path
+from contrail.plans.sql import HISTORY_CTE, batch_views_sql, bulk_lookup
 from contrail.schema import EVENT_FIELDS, EVENTS_TOPIC
 from contrail.session import ensure_checkpoint_dir, run_folder
 from contrail.sinks.files import sink_catalog_table, sink_json_overwrite, sink_parquet, sink_text_shards
@@ -128,6 +129,7 @@ def batch_views_job(
     output: str | None = None,
     table_format: str = "delta",
     database_location: str | None = None,
+    skip_blank: bool = True,
 ) -> dict[str, DataFrame]:
     """Recompute the three batch views and replace their outputs.
 
@@ -135,9 +137,10 @@ def batch_views_job(
     ``routes`` and ``cancelled`` under ``output``; ``target="tables"``
     replaces the managed tables of database ``flight_analytics`` in
     ``table_format`` (a database created here is placed at
-    ``database_location`` when given). Returns the views as written.
+    ``database_location`` when given). Blank lines hold no record unless
+    ``skip_blank`` is false. Returns the views as written.
     """
-    stacked = compute_batch_views(ev.typed_events(ev.history_records(lines)))
+    stacked = compute_batch_views(ev.typed_events(ev.history_records(lines, skip_blank=skip_blank)))
     written = {}
     for view in VIEW_SCHEMAS:
         rows = _view_rows(stacked, view)
@@ -244,3 +247,63 @@ def route_count_lookup_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged route request answered from the batch route counts."""
     requests = spark.read.parquet(table_path(data_dir, "route_requests"))
     return serving.lookup_route_counts_bulk(history_route_view(spark, data_dir), requests)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what the history jobs return, over the raw tables
+# ---------------------------------------------------------------------------
+
+
+_TYPED_SELECT = (
+    "SELECT flight_id, airline, origin, destination, scheduled_departure, actual_departure, status, aircraft, delay_min"
+)
+TYPED_HISTORY_EVENTS_SQL = HISTORY_CTE + _TYPED_SELECT + " FROM events"
+CANCELLED_HISTORY_EVENTS_SQL = HISTORY_CTE + _TYPED_SELECT + " FROM events WHERE status = 'cancelled'"
+AVG_DELAY_BY_AIRLINE_SQL = HISTORY_CTE + (
+    "SELECT airline, sum(delay_s) / count(delay_s) / 60 AS avg_delay_min FROM events GROUP BY airline"
+)
+HISTORY_ROUTE_COUNTS_SQL = HISTORY_CTE + (
+    "SELECT origin, destination, count(*) AS flight_count FROM events GROUP BY origin, destination"
+)
+CANCELLED_BY_AIRLINE_SQL = HISTORY_CTE + (
+    "SELECT airline, count(*) AS cancelled_flights FROM events WHERE status = 'cancelled' GROUP BY airline"
+)
+CORRUPT_HISTORY_LINES_SQL = HISTORY_CTE + "SELECT file, line_no, value FROM records WHERE NOT is_object"
+UNPARSED_DEPARTURE_TIMES_SQL = HISTORY_CTE + """
+, fields AS (
+  SELECT file, line_no, 'scheduled_departure' AS field, j, '$.scheduled_departure' AS p FROM objects WHERE j IS NOT NULL
+  UNION ALL
+  SELECT file, line_no, 'actual_departure', j, '$.actual_departure' FROM objects WHERE j IS NOT NULL
+), texts AS (
+  SELECT file, line_no, field, CASE WHEN json_type(j, p) = 'VARCHAR' THEN json_extract_string(j, p) END AS text FROM fields
+)
+SELECT file, line_no, field, text FROM texts
+WHERE text IS NOT NULL AND (NOT regexp_full_match(text, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})')
+  OR TRY_CAST(regexp_replace(text, '(\\.\\d{6})\\d+', '\\1') AS TIMESTAMPTZ) IS NULL)
+"""
+WINDOWED_ROUTE_COUNTS_SQL = HISTORY_CTE + """
+SELECT to_timestamp(epoch_us(scheduled_departure) // 300000000 * 300) AS window_start,
+  to_timestamp(epoch_us(scheduled_departure) // 300000000 * 300 + 300) AS window_end,
+  origin, destination, count(*) AS flight_count
+FROM events WHERE scheduled_departure IS NOT NULL GROUP BY ALL
+"""
+HISTORY_ROUTE_KEY_COUNTS_SQL = HISTORY_CTE + """
+SELECT origin || '-' || destination AS route, count(*) AS flight_count
+FROM events WHERE origin IS NOT NULL AND destination IS NOT NULL GROUP BY 1
+"""
+BATCH_VIEWS_SQL = HISTORY_CTE + batch_views_sql("events")
+_BACKFILL_TIME = "strftime({c} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') || '+00:00'"
+HISTORY_EVENT_MESSAGES_SQL = HISTORY_CTE + f"""
+SELECT flight_id AS key, to_json(struct_pack(
+  flight_id := flight_id, airline := airline, origin := origin, destination := destination,
+  scheduled_departure := {_BACKFILL_TIME.format(c='scheduled_departure')},
+  actual_departure := {_BACKFILL_TIME.format(c='actual_departure')},
+  status := status, aircraft := aircraft))::VARCHAR AS value
+FROM events WHERE is_object
+"""
+ROUTE_COUNT_LOOKUP_SQL = HISTORY_CTE + """
+SELECT 'QAR-VEL' AS route, count(*) AS flight_count FROM events WHERE origin = 'QAR' AND destination = 'VEL'
+"""
+ROUTE_COUNT_LOOKUP_BULK_SQL = bulk_lookup(
+    HISTORY_CTE + ", counts AS (SELECT origin, destination, count(*) AS flight_count FROM events GROUP BY ALL)", "counts"
+)
