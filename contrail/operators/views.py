@@ -84,33 +84,48 @@ def windowed_route_counts(
     )
 
 
-def flight_rollup(events: DataFrame, status: str = "cancelled") -> DataFrame:
-    """Per (airline, origin, destination): delay seconds, delay count, flights, cancellations.
+def _view_row(view: str, **values: Column) -> Column:
+    types = dict(
+        airline="string",
+        origin="string",
+        destination="string",
+        avg_delay_min="double",
+        flight_count="bigint",
+        cancelled_flights="bigint",
+    )
+    fields = [F.lit(view).alias("view")]
+    fields += [values.get(name, F.lit(None)).cast(t).alias(name) for name, t in types.items()]
+    return F.struct(*fields)
+
 
-    All three batch views roll up from this one aggregate, so the input is
-    parsed and shuffled once; the rollup has one row per distinct triple.
+def batch_views(events: DataFrame, status: str = "cancelled") -> DataFrame:
+    """All three batch views of typed events in one tagged table.
+
+    One aggregate over grouping sets ``(airline)`` and ``(origin,
+    destination)`` computes every view, so the input is scanned, parsed and
+    shuffled once, with partial aggregation before the shuffle. Each airline
+    group then yields its ``avg_delay`` row and, if it has cancellations, its
+    ``cancelled`` row; each route group yields its ``routes`` row.
     """
     sec = _delay_seconds()
-    return events.groupBy("airline", "origin", "destination").agg(
+    groups = events.groupingSets(
+        [["airline"], ["origin", "destination"]], "airline", "origin", "destination"
+    ).agg(
         F.sum(sec).alias("delay_seconds"),
         F.count(sec).alias("delays"),
         F.count(F.lit(1)).alias("flights"),
         F.count_if(F.col("status") == F.lit(status)).alias("cancelled"),
+        F.grouping(F.col("airline")).alias("by_route"),
     )
-
-
-def views_from_rollup(rollup: DataFrame) -> dict[str, DataFrame]:
-    """The three batch views, each with its own columns, from :func:`flight_rollup`."""
-    avg_delay = rollup.groupBy("airline").agg(
-        _mean_minutes(F.sum("delay_seconds"), F.sum("delays")).alias("avg_delay_min")
+    airline_rows = F.array(
+        _view_row("avg_delay", airline=F.col("airline"), avg_delay_min=_mean_minutes(F.col("delay_seconds"), F.col("delays"))),
+        _view_row("cancelled", airline=F.col("airline"), cancelled_flights=F.col("cancelled")),
     )
-    routes = rollup.groupBy("origin", "destination").agg(F.sum("flights").alias("flight_count"))
-    cancelled = (
-        rollup.groupBy("airline")
-        .agg(F.sum("cancelled").alias("cancelled_flights"))
-        .where(F.col("cancelled_flights") > 0)
+    route_rows = F.array(
+        _view_row("routes", origin=F.col("origin"), destination=F.col("destination"), flight_count=F.col("flights"))
     )
-    return {"avg_delay": avg_delay, "routes": routes, "cancelled": cancelled}
+    rows = groups.select(F.inline(F.when(F.col("by_route") == 1, route_rows).otherwise(airline_rows)))
+    return rows.where((F.col("view") != "cancelled") | (F.col("cancelled_flights") > 0))
 
 
 def stack_views(views: dict[str, DataFrame]) -> DataFrame:
@@ -131,8 +146,3 @@ def stack_views(views: dict[str, DataFrame]) -> DataFrame:
         part = df.select(*cols)
         stacked = part if stacked is None else stacked.unionByName(part)
     return stacked
-
-
-def batch_views(events: DataFrame) -> DataFrame:
-    """All three batch views of typed events in one tagged table."""
-    return stack_views(views_from_rollup(flight_rollup(events)))

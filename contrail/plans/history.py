@@ -20,6 +20,9 @@ from contrail.sources.topics import TopicFolder
 
 TYPED_COLUMNS = list(EVENT_FIELDS) + ["delay_min"]
 
+# The event fields the three batch views read.
+VIEW_INPUT_FIELDS = ("airline", "origin", "destination", "scheduled_departure", "actual_departure", "status")
+
 # Folder and table names of the three batch views.
 VIEW_FOLDERS = {"avg_delay": "avg_delay", "routes": "routes", "cancelled": "cancelled"}
 VIEW_TABLES = {
@@ -38,9 +41,9 @@ def history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_line_table(spark, table_path(data_dir, "history_lines"))
 
 
-def typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed flight events of every non-blank history line."""
-    return ev.typed_events(ev.history_records(history_lines(spark, data_dir)))
+def typed_history(spark: SparkSession, data_dir: str, fields=EVENT_FIELDS) -> DataFrame:
+    """Typed flight events of every non-blank history line, parsing only ``fields``."""
+    return ev.typed_events(ev.history_records(history_lines(spark, data_dir), fields))
 
 
 def scan_history_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +58,8 @@ def typed_history_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_delay_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean departure delay in minutes per airline over all history records."""
-    return views.avg_delay_by_airline(typed_history(spark, data_dir))
+    fields = ("airline", "scheduled_departure", "actual_departure")
+    return views.avg_delay_by_airline(typed_history(spark, data_dir, fields))
 
 
 def history_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +114,10 @@ def history_route_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def compute_batch_views(events: DataFrame) -> DataFrame:
     """The three views of typed events, materialised once.
 
-    One parse and one shuffle feed all views; the small result is checkpointed
-    so that writing three outputs does not re-read the input.
+    One parse and one shuffle feed all views; the small result (one row per
+    airline and per route) is checkpointed to the shared checkpoint folder, so
+    writing three outputs does not re-read the input and survives the loss of
+    an executor.
     """
     ensure_checkpoint_dir(events.sparkSession)
     return views.batch_views(events).checkpoint(eager=True)
@@ -140,7 +146,8 @@ def batch_views_job(
     ``database_location`` when given). Blank lines hold no record unless
     ``skip_blank`` is false. Returns the views as written.
     """
-    stacked = compute_batch_views(ev.typed_events(ev.history_records(lines, skip_blank=skip_blank)))
+    records = ev.history_records(lines, VIEW_INPUT_FIELDS, skip_blank=skip_blank)
+    stacked = compute_batch_views(ev.typed_events(records))
     written = {}
     for view in VIEW_SCHEMAS:
         rows = _view_rows(stacked, view)
