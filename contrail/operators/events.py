@@ -109,6 +109,17 @@ def payload_doc(value: Column) -> Column:
     return F.try_parse_json(value.cast("string"))
 
 
+def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns computed in one pass over each row.
+
+    The new columns come out of a one-row generator, so a later filter on
+    them is evaluated above the pass instead of being pushed below it, which
+    would repeat an expensive parse once per reference.
+    """
+    fields = [expr.alias(name) for name, expr in columns.items()]
+    return df.select(*[F.col(c) for c in df.columns], F.inline(F.array(F.struct(*fields))))
+
+
 def with_field_texts(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``origin_text`` and ``destination_text`` read from each payload without a schema."""
     doc = "__doc"
@@ -130,7 +141,7 @@ def extract_route(records: DataFrame, value_col: str = "value") -> DataFrame:
     """
     texts = with_field_texts(records, value_col)
     route = F.coalesce(route_key(F.col("origin_text"), F.col("destination_text")), F.lit(INVALID_ROUTE))
-    return texts.withColumn("route", route).drop("origin_text", "destination_text", "__is_object")
+    return with_columns_once(texts, {"route": route}).drop("origin_text", "destination_text", "__is_object")
 
 
 def invalid_reason(records: DataFrame, value_col: str = "value") -> DataFrame:
@@ -145,7 +156,7 @@ def invalid_reason(records: DataFrame, value_col: str = "value") -> DataFrame:
         .when(~F.col("__is_object"), F.lit("not_json"))
         .when(F.col("origin_text").isNull() | F.col("destination_text").isNull(), F.lit("missing_field"))
     )
-    return texts.withColumn("reason", reason).drop("origin_text", "destination_text", "__is_object")
+    return with_columns_once(texts, {"reason": reason}).drop("origin_text", "destination_text", "__is_object")
 
 
 def drop_invalid_routes(routed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.json import is_json_object, json_integer_field, json_string_field
 from contrail.functions.routes import route_key
-from contrail.operators.events import payload_doc
+from contrail.operators.events import payload_doc, with_columns_once
 
 
 def route_key_counts(events: DataFrame) -> DataFrame:
@@ -67,13 +67,17 @@ def parse_count_messages(messages: DataFrame) -> DataFrame:
     A message counts when its value is a JSON object whose ``flight_count`` is
     an integer; origin and destination are its string fields, absent meaning null.
     """
-    doc = "__doc"
-    parsed = messages.withColumn(doc, payload_doc(F.col("value")))
-    return parsed.where(is_json_object(F.col(doc))).select(
-        json_string_field(F.col(doc), "origin").alias("origin"),
-        json_string_field(F.col(doc), "destination").alias("destination"),
-        json_integer_field(F.col(doc), "flight_count").alias("flight_count"),
-    ).where(F.col("flight_count").isNotNull())
+    doc = F.col("__doc")
+    parsed = messages.select(payload_doc(F.col("value")).alias("__doc"))
+    totals = with_columns_once(
+        parsed,
+        {
+            "origin": json_string_field(doc, "origin"),
+            "destination": json_string_field(doc, "destination"),
+            "flight_count": F.when(is_json_object(doc), json_integer_field(doc, "flight_count")),
+        },
+    )
+    return totals.where(F.col("flight_count").isNotNull()).drop("__doc")
 
 
 def latest_counts(totals: DataFrame) -> DataFrame:
