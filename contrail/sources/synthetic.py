@@ -1,0 +1,127 @@
+"""Generated flight events with the history and live profiles.
+
+Every draw is a hash of (seed, field, row id), so the same seed gives the
+same rows at any partitioning and on any cluster size. Draws are uniform over
+inclusive ranges.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from contrail.functions.identifiers import flight_id, registration
+from contrail.functions.json import event_to_json
+from contrail.functions.times import format_rfc3339
+
+# History profile: airlines, airports and aircraft models.
+HISTORY_AIRLINES = ["Emirates", "SWISS", "Qatar Airways", "Lufthansa", "Turkish Airlines"]
+HISTORY_AIRPORTS = ["DXB", "ZRH", "JFK", "IST", "DOH", "LHR", "CDG", "FRA", "AMS", "SIN"]
+HISTORY_MODELS = ["Boeing 777", "Airbus A330", "Boeing 787", "Airbus A350"]
+# Characters of the last registration letter in the history profile.
+ALPHANUMERIC = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+
+# Live profile: airlines, origin and destination airports, statuses and models.
+LIVE_AIRLINES = ["Emirates", "Qatar Airways", "Lufthansa", "Air France"]
+LIVE_ORIGINS = ["DXB", "CDG", "JFK", "DOH"]
+LIVE_DESTINATIONS = ["ZRH", "FRA", "LHR", "MAD"]
+LIVE_STATUSES = ["scheduled", "boarding", "departed", "delayed", "cancelled"]
+LIVE_MODELS = ["Boeing 777", "Airbus A380", "Boeing 787", "Airbus A320"]
+
+
+def draw(seed: int, field: str, row_id: Column, low: int, high: int) -> Column:
+    """A uniform integer in ``[low, high]`` for one field of one row."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(field), row_id), F.lit(high - low + 1)) + F.lit(low)
+
+
+def pick(values: list[str], seed: int, field: str, row_id: Column) -> Column:
+    """A uniform choice from a list of values."""
+    return F.element_at(F.array(*[F.lit(v) for v in values]), draw(seed, field, row_id, 1, len(values)).cast("int"))
+
+
+def _aircraft(model: Column, reg: Column) -> Column:
+    return F.struct(model.alias("model"), reg.alias("registration"))
+
+
+def history_events(ids: DataFrame, seed: int, base_time: dt.datetime, id_col: str = "id") -> DataFrame:
+    """History-profile events, one per row of ``ids``, as wire text (times whole seconds with Z).
+
+    Scheduled and actual departures are separate draws of 0 to 9,999 minutes
+    after ``base_time``; the actual one adds -10 to 29 minutes. The
+    destination is never the origin. Status is always ``departed``.
+    """
+    rid = F.col(id_col)
+    base = F.lit(base_time)
+    origin_ix = draw(seed, "origin", rid, 0, len(HISTORY_AIRPORTS) - 1)
+    dest_ix = F.pmod(origin_ix + 1 + draw(seed, "destination", rid, 0, len(HISTORY_AIRPORTS) - 2), F.lit(len(HISTORY_AIRPORTS)))
+    airports = F.array(*[F.lit(a) for a in HISTORY_AIRPORTS])
+    airline = pick(HISTORY_AIRLINES, seed, "airline", rid)
+    scheduled = F.timestamp_add("MINUTE", draw(seed, "scheduled", rid, 0, 9999), base)
+    actual = F.timestamp_add(
+        "MINUTE", draw(seed, "actual", rid, 0, 9999) + draw(seed, "delay", rid, -10, 29), base
+    )
+    letters = F.array(*[F.lit(c) for c in ALPHANUMERIC])
+    reg = F.concat(F.lit("A6-E"), F.element_at(letters, draw(seed, "registration", rid, 1, len(ALPHANUMERIC)).cast("int")))
+    return ids.select(
+        rid.alias(id_col),
+        flight_id(airline, draw(seed, "number", rid, 100, 998)).alias("flight_id"),
+        airline.alias("airline"),
+        F.element_at(airports, (origin_ix + 1).cast("int")).alias("origin"),
+        F.element_at(airports, (dest_ix + 1).cast("int")).alias("destination"),
+        format_rfc3339(scheduled, "seconds").alias("scheduled_departure"),
+        format_rfc3339(actual, "seconds").alias("actual_departure"),
+        F.lit("departed").alias("status"),
+        _aircraft(pick(HISTORY_MODELS, seed, "model", rid), reg).alias("aircraft"),
+    )
+
+
+def live_events(ids: DataFrame, seed: int, base: Column, id_col: str = "id") -> DataFrame:
+    """Live-profile events, one per row of ``ids``; ``base`` is each row's emission time.
+
+    Scheduled is ``base`` plus 10 to 179 minutes; actual is scheduled plus 1 to
+    9 minutes when departed, else null. Times carry a fraction and ``+00:00``.
+    """
+    rid = F.col(id_col)
+    airline = pick(LIVE_AIRLINES, seed, "airline", rid)
+    status = pick(LIVE_STATUSES, seed, "status", rid)
+    scheduled = F.timestamp_add("MINUTE", draw(seed, "lead", rid, 10, 179), base)
+    actual = F.when(status == F.lit("departed"), F.timestamp_add("MINUTE", draw(seed, "delay", rid, 1, 9), scheduled))
+    return ids.select(
+        rid.alias(id_col),
+        flight_id(airline, draw(seed, "number", rid, 100, 998)).alias("flight_id"),
+        airline.alias("airline"),
+        pick(LIVE_ORIGINS, seed, "origin", rid).alias("origin"),
+        pick(LIVE_DESTINATIONS, seed, "destination", rid).alias("destination"),
+        format_rfc3339(scheduled).alias("scheduled_departure"),
+        format_rfc3339(actual).alias("actual_departure"),
+        status.alias("status"),
+        _aircraft(pick(LIVE_MODELS, seed, "model", rid), registration("A6-", draw(seed, "registration", rid, 65, 90))).alias(
+            "aircraft"
+        ),
+    )
+
+
+def generate_history(spark: SparkSession, n: int, seed: int, base_time: dt.datetime) -> DataFrame:
+    """``n`` history-profile events, generated in parallel from ``spark.range``."""
+    return history_events(spark.range(n), seed, base_time).drop("id")
+
+
+def generate_live_feed(spark: SparkSession, rate: int, seed: int, rows_per_batch: int | None = None) -> DataFrame:
+    """An endless stream of live-profile events at ``rate`` rows per second.
+
+    With ``rows_per_batch`` each micro-batch holds exactly that many rows,
+    stamped one second apart per batch, so runs are reproducible.
+    """
+    if rows_per_batch:
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch)).load()
+    else:
+        ticks = spark.readStream.format("rate").option("rowsPerSecond", str(rate)).load()
+    return live_events(ticks.withColumnRenamed("value", "id"), seed, F.col("timestamp")).drop("id")
+
+
+def keyed_messages(events: DataFrame) -> DataFrame:
+    """``key`` (the flight id) and ``value`` (event JSON with explicit nulls) for publishing."""
+    fields = [c for c in events.columns if c != "id"]
+    return events.select(F.col("flight_id").alias("key"), event_to_json(F.struct(*fields)).alias("value"))

@@ -1,0 +1,67 @@
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from contrail.operators import events as ev
+from contrail.operators import views
+from contrail.sources.synthetic import (
+    HISTORY_AIRLINES,
+    generate_history,
+    history_events,
+    keyed_messages,
+    live_events,
+)
+
+BASE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
+
+def test_same_seed_same_rows_at_any_partitioning(spark):
+    one = {tuple(r) for r in history_events(spark.range(0, 2000, 1, 1), 7, BASE).collect()}
+    many = {tuple(r) for r in history_events(spark.range(0, 2000, 1, 13), 7, BASE).collect()}
+    other = {tuple(r) for r in history_events(spark.range(0, 2000, 1, 13), 8, BASE).collect()}
+    assert one == many and one != other
+
+
+def test_history_profile_ranges(spark):
+    df = generate_history(spark, 5000, 1, BASE)
+    rows = df.collect()
+    assert {r["airline"] for r in rows} == set(HISTORY_AIRLINES)
+    assert all(r["origin"] != r["destination"] for r in rows)
+    assert len({(r["origin"], r["destination"]) for r in rows}) == 90
+    numbers = [int(r["flight_id"][2:]) for r in rows]
+    assert min(numbers) >= 100 and max(numbers) <= 998
+    assert all(r["flight_id"][:2] == r["airline"][:2].upper() for r in rows)
+    assert all(r["aircraft"]["registration"].startswith("A6-E") and len(r["aircraft"]["registration"]) == 5 for r in rows)
+    typed = ev.typed_events(df)
+    lo, hi = typed.agg(F.min("scheduled_departure"), F.max("scheduled_departure")).first()
+    assert lo >= BASE.replace(tzinfo=None) and hi <= (BASE + dt.timedelta(minutes=9999)).replace(tzinfo=None)
+    assert typed.where(F.col("delay_min").isNull()).count() == 0
+
+
+def test_live_profile_and_messages_round_trip(spark):
+    ids = spark.range(3000)
+    df = live_events(ids, 3, F.lit(BASE))
+    rows = df.collect()
+    assert len({(r["origin"], r["destination"]) for r in rows}) == 16
+    for r in rows:
+        assert (r["actual_departure"] is None) == (r["status"] != "departed")
+        assert r["aircraft"]["registration"][:3] == "A6-" and r["aircraft"]["registration"][3].isupper()
+    messages = keyed_messages(df)
+    decoded = ev.typed_events(ev.topic_events(messages.select("value"))).where(F.col("status") == "departed")
+    delays = {r["delay_min"] for r in decoded.select("delay_min").collect()}
+    assert delays <= {float(m) for m in range(1, 10)}
+    assert views.route_counts(ev.topic_events(messages.select("value"))).agg(F.sum("flight_count")).first()[0] == 3000
+
+
+def test_live_feed_publishes_keyed_events_to_a_topic(spark, scratch_dir):
+    from contrail.sinks.topics import publish_stream
+    from contrail.sources.synthetic import generate_live_feed
+    from contrail.sources.topics import TopicFolder
+    from contrail.streaming.changelog import run_to_end
+
+    topic = TopicFolder(f"{scratch_dir}/events", "flight-events")
+    feed = keyed_messages(generate_live_feed(spark, 1, 5, rows_per_batch=25))
+    run_to_end(publish_stream(feed, topic, f"{scratch_dir}/checkpoint", "append", {"once": True}))
+    rows = topic.read(spark).collect()
+    assert len(rows) == 25
+    assert all(r["key"].decode() == r["value"].decode().split('"flight_id":"')[1][:5] for r in rows)
