@@ -100,6 +100,11 @@ def unparsed_departure_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History lines repeating the text of an earlier line, with the first copy's location."""
+    return quality.repeated_lines(history_lines(spark, data_dir))
+
+
 def history_route_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table: history flights per route string."""
     records = ev.history_records(history_lines(spark, data_dir), ("origin", "destination"))
@@ -314,3 +319,11 @@ SELECT 'QAR-VEL' AS route, count(*) AS flight_count FROM events WHERE origin = '
 ROUTE_COUNT_LOOKUP_BULK_SQL = bulk_lookup(
     HISTORY_CTE + ", counts AS (SELECT origin, destination, count(*) AS flight_count FROM events GROUP BY ALL)", "counts"
 )
+REPEATED_HISTORY_LINES_SQL = HISTORY_CTE + """
+, ranked AS (
+  SELECT file, line_no, value,
+    first_value(file) OVER w AS first_file, first_value(line_no) OVER w AS first_line_no
+  FROM lines WINDOW w AS (PARTITION BY value ORDER BY file, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT file, line_no, first_file, first_line_no FROM ranked WHERE (file, line_no) <> (first_file, first_line_no)
+"""

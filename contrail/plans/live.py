@@ -71,6 +71,11 @@ def live_windowed_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.windowed_route_counts(typed)
 
 
+def redelivered_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records that repeat an earlier record's key and value: producer retries."""
+    return quality.redelivered_records(topic_records(spark, data_dir))
+
+
 def stream_counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes counted by the fixed-schema counter next to the validating counter's counts."""
     records = topic_records(spark, data_dir).select("value")
@@ -116,3 +121,10 @@ STREAM_COUNTER_RECONCILIATION_SQL = VALIDATED_CTE + """
 SELECT route, sum(f)::BIGINT AS spark_count, sum(v)::BIGINT AS validated_count, (sum(f) - sum(v))::BIGINT AS difference
 FROM tagged GROUP BY route
 """
+REDELIVERED_TOPIC_RECORDS_SQL = """
+SELECT "partition", "offset", key, first_offset FROM (
+  SELECT "partition", "offset", decode(key) AS key,
+    min("offset") OVER (PARTITION BY "partition", key, value) AS first_offset
+  FROM topic_records
+) WHERE "offset" > first_offset
+"""

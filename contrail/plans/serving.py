@@ -13,7 +13,10 @@ from contrail.plans import table_path
 from contrail.plans.history import history_route_view
 from contrail.plans.live import topic_records
 from contrail.plans.sql import HISTORY_CTE, LIVE_TOTALS_CTE, bulk_lookup, object_or_null, text_fields
+from contrail.session import run_folder
 from contrail.sources.topics import TopicFolder, read_topic
+from contrail.streaming.changelog import read_changelog, run_to_end
+from contrail.streaming.jobs import serving_totals_job
 
 # Live records at or after this instant are counted by the speed layer; the
 # batch layer covers the history before it.
@@ -34,8 +37,15 @@ def live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current all-time total per route, folded from the count topic."""
-    return live_totals(spark, data_dir)
+    """The current all-time total per route, kept by a stream over the count topic.
+
+    The stream runs until it has consumed the topic; the serving table is the
+    fold of what it wrote.
+    """
+    base = run_folder(spark, "serving-totals")
+    run_to_end(serving_totals_job(spark, count_topic(data_dir), f"{base}/checkpoint", f"{base}/changelog", {"availableNow": True}))
+    log = read_changelog(spark, f"{base}/changelog", "origin string, destination string, flight_count bigint")
+    return serving.latest_from_changelog(log, ["origin", "destination"])
 
 
 def route_lookup_live(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.functions.json import route_counts_to_json
+from contrail.operators import serving
 from contrail.sinks.topics import publish_stream
 from contrail.sources.topics import stream_topic_latest, stream_topic_replay
 from contrail.streaming.changelog import start_changelog, start_console
@@ -49,17 +50,19 @@ def validated_route_count_job(
     changelog: str | None = None,
     topic=None,
     trigger: dict | None = None,
+    store_name: str | None = "route-counts",
 ) -> StreamingQuery:
     """Count valid events per route string from the start of the topic.
 
     Invalid payloads are dropped. Every changed total is emitted as a line
     ``Route: A-B | Flights: n``: to ``changelog`` (one folder per batch) when
     given, else to ``topic`` keyed by route as ``{"route":..,"flight_count":n}``,
-    else to standard output.
+    else to standard output. The query, and so its state store of per-route
+    counts in the checkpoint, is named ``store_name``.
     """
     counts = count_lines(stream_valid_route_counts(stream_topic_replay(spark, source, checkpoint)))
     if changelog:
-        return start_changelog(counts, changelog, checkpoint, trigger)
+        return start_changelog(counts, changelog, checkpoint, trigger, name=store_name)
     if topic is not None:
         messages = counts.select(
             F.col("route").alias("key"),
@@ -67,3 +70,23 @@ def validated_route_count_job(
         )
         return publish_stream(messages, topic, checkpoint, "update", trigger)
     return start_console(counts.select("line"), checkpoint, trigger)
+
+
+def serving_totals_job(
+    spark: SparkSession,
+    counts_topic,
+    checkpoint: str,
+    changelog: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep the serving table current as count messages arrive.
+
+    Each route's current total is the greatest total published for it, so a
+    redelivered old message changes nothing. State is one row per route; each
+    micro-batch writes the routes whose total rose to ``changelog``, which
+    :func:`contrail.operators.serving.latest_from_changelog` folds into the
+    table that lookups read.
+    """
+    messages = counts_topic.read_stream(spark, "earliest", checkpoint).select("value")
+    totals = serving.latest_counts(serving.parse_count_messages(messages))
+    return start_changelog(totals, changelog, checkpoint, trigger)

@@ -48,6 +48,8 @@ CASES = [
     ("topic_archive_with_offsets", streams.topic_archive_with_offsets, streams.TOPIC_ARCHIVE_WITH_OFFSETS_SQL),
     ("windowed_route_counts_stream", streams.windowed_route_counts_stream, streams.WINDOWED_ROUTE_COUNTS_STREAM_SQL),
     ("archive_batch_views", streams.archive_batch_views, streams.ARCHIVE_BATCH_VIEWS_SQL),
+    ("redelivered_topic_records", live.redelivered_topic_records, live.REDELIVERED_TOPIC_RECORDS_SQL),
+    ("repeated_history_lines", history.repeated_history_lines, history.REPEATED_HISTORY_LINES_SQL),
 ]
 
 
