@@ -154,3 +154,36 @@ def test_unparsed_departure_times(spark):
     )
     got = {(r["line_no"], r["field"], r["text"]) for r in quality.unparsed_departure_times(lines).collect()}
     assert got == {(1, "scheduled_departure", "soon"), (1, "actual_departure", "")}
+
+
+def _brute_force_redeliveries(rows):
+    firsts, out = {}, set()
+    for part, offset, key, value in sorted(rows, key=lambda r: (r[0], r[1])):
+        first = firsts.setdefault((part, key, value), offset)
+        if offset > first:
+            out.add((part, offset, None if key is None else key.decode(), first))
+    return out
+
+
+def test_redelivered_records_match_a_brute_force_scan(spark):
+    # A hot message copied many times, null keys and null values copied too,
+    # and the same payload under different keys (not a redelivery).
+    values = ['{"a":1}'] * 40 + [None, None, '{"b":2}', '{"b":2}', "", "", '{"a":1}']
+    keys = ["hot"] * 40 + [None, None, None, "other", "x", "x", "cold"]
+    for partitions, expected in ((1, 39 + 1 + 1), (2, 38)):
+        records = make_records(spark, values, partitions=partitions, keys=keys)
+        rows = [(r["partition"], r["offset"], r["key"], r["value"]) for r in records.collect()]
+        got = {tuple(r) for r in quality.redelivered_records(records).collect()}
+        assert got == _brute_force_redeliveries(rows)
+        assert len(got) == expected
+
+
+def test_repeated_lines_point_at_the_first_copy(spark):
+    texts = ["{}"] * 5 + ["  ", "  ", '{"x":1}', "{}", '{"x":1}', '{"y":2}']
+    lines = make_lines(spark, texts, file="b.json").unionByName(make_lines(spark, ['{"x":1}', "{}"], file="a.json"))
+    got = sorted(tuple(r) for r in quality.repeated_lines(lines).collect())
+    expected = sorted(
+        [("b.json", n, "a.json", 2) for n in (1, 2, 3, 4, 5, 9)]
+        + [("b.json", n, "a.json", 1) for n in (8, 10)]
+    )
+    assert got == expected
