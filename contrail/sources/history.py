@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contrail.operators.events import history_records, scan_json_lines
+from contrail.sources.scans import spread_thin_scan
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of lines with columns ``file``, ``line_no`` and ``value``."""
-    return spark.read.parquet(path).select("file", "line_no", "value")
+    """A Parquet table of lines with columns ``file``, ``line_no`` and ``value``.
+
+    A table read by fewer tasks than there are cores is spread over the cores
+    first, so that parsing runs on every core.
+    """
+    return spread_thin_scan(spark.read.parquet(path).select("file", "line_no", "value"))
 
 
 def read_json_lines_files(spark: SparkSession, path: str | list[str]) -> DataFrame:

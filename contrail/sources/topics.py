@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.schema import TOPIC_RECORD_SCHEMA
+from contrail.sources.scans import spread_thin_scan
 
 _GLOB_CHARS = set("*?[]{}")
 TOPIC_COLUMNS = TOPIC_RECORD_SCHEMA.fieldNames()
@@ -114,8 +115,13 @@ def _skip_records_before_first_start(
 
 
 def read_topic(spark: SparkSession, source, starting: str = "earliest") -> DataFrame:
-    """All records of a topic as a batch DataFrame."""
-    return source.read(spark, starting)
+    """All records of a topic as a batch DataFrame.
+
+    A topic read by fewer tasks than there are cores (few partitions, or a
+    folder of few row groups) is spread over the cores first, so that decoding
+    runs on every core.
+    """
+    return spread_thin_scan(source.read(spark, starting))
 
 
 def stream_topic_latest(spark: SparkSession, source, checkpoint: str) -> DataFrame:

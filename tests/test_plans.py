@@ -13,13 +13,25 @@ def executed_plan(df) -> str:
 
 
 def test_batch_views_scan_and_shuffle_the_input_once(spark, test_data_dir):
-    df = views.batch_views(ev.typed_events(ev.history_records(history_lines(spark, f"{test_data_dir}/sf0.001"))))
+    lines = spark.read.parquet(f"{test_data_dir}/sf0.001/history_lines.parquet")
+    df = views.batch_views(ev.typed_events(ev.history_records(lines)))
     plan = executed_plan(df)
     assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange") == 1
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Expand" in plan
 
 
+def test_thin_history_scan_is_dealt_to_every_core_before_parsing(spark, test_data_dir):
+    # The sample table is a single row group, so its scan is one task.
+    df = views.batch_views(ev.typed_events(ev.history_records(history_lines(spark, f"{test_data_dir}/sf0.001"))))
+    plan = executed_plan(df)
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("RoundRobinPartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "ReadSchema: struct<value:string>" in plan
+
+
 def test_scans_read_only_the_needed_columns(spark, test_data_dir):
     d = f"{test_data_dir}/sf0.001"
     assert "ReadSchema: struct<value:string>" in executed_plan(history.avg_delay_by_airline(spark, d))

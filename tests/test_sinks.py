@@ -78,3 +78,18 @@ def test_publish_to_folder_topic_keeps_keys_and_unique_offsets(spark, scratch_di
     assert len(rows) == 6
     assert len({(r["partition"], r["offset"]) for r in rows}) == 6
     assert len({r["partition"] for r in rows if r["key"] == b"K1"}) == 1
+
+
+def test_thin_scans_are_spread_and_wide_scans_left_alone(spark, scratch_dir):
+    from contrail.sources.history import read_line_table
+    from contrail.sources.scans import spread_thin_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    texts = [f'{{"n":{i}}}' for i in range(200)] + ["", "{}", "{}"]
+    make_lines(spark, texts).coalesce(1).write.parquet(f"{scratch_dir}/thin")
+    thin = read_line_table(spark, f"{scratch_dir}/thin")
+    assert thin.rdd.getNumPartitions() == max(cores, 1)
+    assert sorted(thin.collect()) == sorted(make_lines(spark, texts).collect())
+
+    wide = spark.range(0, 1000, 1, cores + 3)
+    assert spread_thin_scan(wide) is wide
