@@ -70,21 +70,16 @@ def publish_stream(
     """
     if "key" not in sdf.columns:
         sdf = sdf.withColumn("key", F.lit(None).cast("string"))
+    if isinstance(target, KafkaTopic):
+        sdf = sdf.select(F.col("key").cast("string"), F.col("value").cast("string"))
     writer = sdf.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     if isinstance(target, KafkaTopic):
-        out = sdf.select(F.col("key").cast("string"), F.col("value").cast("string"))
-        writer = (
-            out.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", checkpoint)
-            .format("kafka")
-            .option("kafka.bootstrap.servers", target.bootstrap_servers)
-            .option("topic", target.topic)
-        )
-        if trigger:
-            writer = writer.trigger(**trigger)
-        return writer.start()
+        writer = writer.format("kafka").option("kafka.bootstrap.servers", target.bootstrap_servers)
+        for k, v in target.options.items():
+            writer = writer.option(k, v)
+        return writer.option("topic", target.topic).start()
     if isinstance(target, TopicFolder):
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             base = F.lit(batch_id * _OFFSETS_PER_WRITE)
