@@ -23,9 +23,10 @@ from contrail.sources.history import read_json_lines_files, read_line_table
 from contrail.sources.topics import KafkaTopic, TopicFolder
 
 
-def _topic(args, folder: str | None, name: str):
+def _topic(args, folder: str | None, name: str, source: bool = False):
     if args.bootstrap_servers:
-        return KafkaTopic(args.bootstrap_servers, name)
+        options = {"minPartitions": str(args.min_partitions)} if source and args.min_partitions else {}
+        return KafkaTopic(args.bootstrap_servers, name, options)
     if folder:
         return TopicFolder(folder, name)
     raise SystemExit("give --bootstrap-servers or a topic folder")
@@ -51,6 +52,11 @@ def main(argv: list[str] | None = None) -> None:
     for name in ("route-counts", "validated-counts", "archive"):
         job = sub.add_parser(name)
         job.add_argument("--bootstrap-servers")
+        job.add_argument(
+            "--min-partitions",
+            type=int,
+            help="split each micro-batch's Kafka offsets over at least this many tasks (for topics with few partitions)",
+        )
         job.add_argument("--events-folder")
         job.add_argument("--events-topic", default=EVENTS_TOPIC)
         job.add_argument("--checkpoint", required=True)
@@ -73,7 +79,7 @@ def main(argv: list[str] | None = None) -> None:
         batch_views_job(spark, lines, args.target, args.output, args.table_format)
         return
 
-    events = _topic(args, args.events_folder, args.events_topic)
+    events = _topic(args, args.events_folder, args.events_topic, source=True)
     if args.job == "route-counts":
         from contrail.streaming.jobs import route_count_stream_job
 

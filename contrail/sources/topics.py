@@ -30,7 +30,13 @@ def _as_glob(path: str) -> str:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster, read and written with Spark's Kafka connector."""
+    """A topic on a Kafka cluster, read and written with Spark's Kafka connector.
+
+    ``options`` go to the connector as they are. For a topic with fewer
+    partitions than the cluster has cores, ``{"minPartitions": "<cores>"}``
+    splits each read's offset ranges over more tasks, so parsing is not held
+    to one task per topic partition.
+    """
 
     bootstrap_servers: str
     topic: str
