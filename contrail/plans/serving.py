@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import events as ev
-from contrail.operators import serving, views
+from contrail.operators import quality, serving, views
 from contrail.plans import table_path
 from contrail.plans.history import history_route_view
 from contrail.plans.live import topic_records
@@ -36,6 +36,16 @@ def live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.latest_counts(serving.parse_count_messages(messages))
 
 
+def published_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, the latest total on the count topic beside a recount of the event topic.
+
+    A route whose published total differs from the recount shows the speed
+    layer losing events (below zero) or counting some twice (above zero).
+    """
+    messages = read_topic(spark, count_topic(data_dir)).select("value")
+    return quality.published_count_drift(serving.parse_count_messages(messages), topic_records(spark, data_dir))
+
+
 def serving_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current all-time total per route, kept by a stream over the count topic.
 
@@ -96,3 +106,18 @@ _MERGED_CTE = HISTORY_CTE + f"""
 """
 MERGE_BATCH_AND_SPEED_SQL = _MERGED_CTE + "SELECT origin, destination, flight_count FROM merged"
 ROUTE_LOOKUP_MERGED_SQL = bulk_lookup(_MERGED_CTE, "merged")
+PUBLISHED_COUNT_DRIFT_SQL = LIVE_TOTALS_CTE + f"""
+, recs AS (
+  SELECT {object_or_null('decode(value)')} AS j FROM topic_records
+), recount AS (
+  SELECT json_extract_string(j, '$.origin') AS origin, json_extract_string(j, '$.destination') AS destination,
+    count(*) AS n
+  FROM recs GROUP BY ALL
+)
+SELECT CASE WHEN l.flight_count IS NULL THEN r.origin ELSE l.origin END AS origin,
+  CASE WHEN l.flight_count IS NULL THEN r.destination ELSE l.destination END AS destination,
+  l.flight_count AS published_count, coalesce(r.n, 0)::BIGINT AS recounted_count,
+  (coalesce(l.flight_count, 0) - coalesce(r.n, 0))::BIGINT AS difference
+FROM live l FULL JOIN recount r
+  ON l.origin IS NOT DISTINCT FROM r.origin AND l.destination IS NOT DISTINCT FROM r.destination
+"""

@@ -187,3 +187,32 @@ def test_repeated_lines_point_at_the_first_copy(spark):
         + [("b.json", n, "a.json", 1) for n in (8, 10)]
     )
     assert got == expected
+
+
+def test_published_count_drift_against_a_brute_force_recount(spark):
+    from contrail.operators import serving
+
+    payloads = ['{"origin":"DXB","destination":"ZRH"}'] * 3 + ['{"origin":"DOH","destination":"JFK"}', "not json", None, '{"origin":"DXB"}']
+    messages = make_records(
+        spark,
+        [
+            '{"origin":"DXB","destination":"ZRH","flight_count":2}',
+            '{"origin":"DXB","destination":"ZRH","flight_count":4}',
+            '{"origin":"DXB","destination":"ZRH","flight_count":3}',
+            '{"flight_count":2}',
+            '{"origin":"LHR","destination":"CDG","flight_count":1}',
+            '{"origin":"LHR","destination":"CDG"}',
+            "garbage",
+        ],
+    )
+    got = {
+        (r["origin"], r["destination"]): (r["published_count"], r["recounted_count"], r["difference"])
+        for r in quality.published_count_drift(serving.parse_count_messages(messages), make_records(spark, payloads)).collect()
+    }
+    assert got == {
+        ("DXB", "ZRH"): (4, 3, 1),
+        (None, None): (2, 2, 0),
+        ("LHR", "CDG"): (1, 0, 1),
+        ("DOH", "JFK"): (None, 1, -1),
+        ("DXB", None): (None, 1, -1),
+    }

@@ -50,6 +50,7 @@ CASES = [
     ("archive_batch_views", streams.archive_batch_views, streams.ARCHIVE_BATCH_VIEWS_SQL),
     ("redelivered_topic_records", live.redelivered_topic_records, live.REDELIVERED_TOPIC_RECORDS_SQL),
     ("repeated_history_lines", history.repeated_history_lines, history.REPEATED_HISTORY_LINES_SQL),
+    ("published_count_drift", serving.published_count_drift, serving.PUBLISHED_COUNT_DRIFT_SQL),
 ]
 
 
