@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Parts each scan task's rows are dealt into, at most: enough to fill the
+# cores behind a one-task scan on a small cluster, while a tiny table on a
+# large cluster does not turn into thousands of near-empty tasks.
+MAX_FANOUT = 16
 
-def spread_thin_scan(df: DataFrame) -> DataFrame:
+
+def spread_thin_scan(df: DataFrame, max_fanout: int = MAX_FANOUT) -> DataFrame:
     """Rebalance a batch scan that gives fewer tasks than the cluster has cores.
 
     Parquet splits a file only at row-group bounds, so a table written as a few
     large row groups is read by a few tasks, however costly the per-row work
     that follows (JSON parsing, above all). Such a scan is dealt round-robin
-    into one part per core: the parts are even whatever the values, columns the
-    query does not use are still pruned from the scan, and Spark sorts each
-    task's rows before dealing them, so a retried task gets the same rows. A
-    scan that already has a task per core, as any large input does, is
-    returned unchanged and pays no shuffle. Sessions without RDD access (Spark
-    Connect) are left as they are.
+    into ``min(cores, tasks * max_fanout)`` parts: the parts are even whatever
+    the values, columns the query does not use are still pruned from the scan,
+    and Spark sorts each task's rows before dealing them, so a retried task
+    gets the same rows. A scan that already has a task per core, as any large
+    input does, is returned unchanged and pays no shuffle. Sessions without
+    RDD access (Spark Connect) are left as they are.
     """
     spark = df.sparkSession
     try:
@@ -26,4 +31,4 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
         return df
     if parts >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(min(cores, max(parts, 1) * max_fanout))

@@ -93,3 +93,7 @@ def test_thin_scans_are_spread_and_wide_scans_left_alone(spark, scratch_dir):
 
     wide = spark.range(0, 1000, 1, cores + 3)
     assert spread_thin_scan(wide) is wide
+
+    # Each scan task is dealt into at most max_fanout parts.
+    if cores >= 4:
+        assert spread_thin_scan(spark.range(0, 1000, 1, 1), max_fanout=2).rdd.getNumPartitions() == 2
