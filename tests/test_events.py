@@ -216,3 +216,19 @@ def test_published_count_drift_against_a_brute_force_recount(spark):
         ("DOH", "JFK"): (None, 1, -1),
         ("DXB", None): (None, 1, -1),
     }
+
+
+def test_inferred_schema_keeps_awkward_field_names(spark):
+    from contrail.functions.json import infer_object_schema
+
+    # Field names with separators, quotes and spaces; objects nested two deep;
+    # a field that is an object in one line and text in another becomes text.
+    lines = [
+        '{"a,b":1,"c:d":"x","e`f":true,"g h":{"i<j>":{"k":null}}}',
+        '{"a,b":"2","m":{"n":1},"g h":{"i<j>":{"k":[1]}}}',
+        '{"m":"flat"}',
+        "[1,2]",
+        "not json",
+    ]
+    schema = infer_object_schema(spark.createDataFrame([(v,) for v in lines], "value string"), "value")
+    assert schema.simpleString() == "struct<a,b:string,c:d:string,e`f:string,g h:struct<i<j>:struct<k:string>>,m:string>"
