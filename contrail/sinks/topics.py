@@ -8,8 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.sources.topics import KafkaTopic, TopicFolder
 
-# Offsets of one write are spaced by this much, so writes never share an offset.
+# Offsets within a write come from monotonically_increasing_id(), which puts
+# the Spark partition index above bit 33: a write of at most 2^11 partitions
+# stays below 2^44, the spacing of micro-batch writes.
 _OFFSETS_PER_WRITE = 1 << 44
+_MAX_WRITE_PARTITIONS = 1 << 11
 
 
 def _folder_messages(df: DataFrame, topic: str, partitions: int, base_offset: Column) -> DataFrame:
@@ -28,6 +31,13 @@ def _folder_messages(df: DataFrame, topic: str, partitions: int, base_offset: Co
     )
 
 
+def _num_partitions(df: DataFrame) -> int:
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return 0
+
+
 def publish(df: DataFrame, target, partitions: int = 4) -> None:
     """Publish a batch of ``key``/``value`` rows (key may be absent or null).
 
@@ -45,10 +55,10 @@ def publish(df: DataFrame, target, partitions: int = 4) -> None:
         writer.option("topic", target.topic).save()
         return
     if isinstance(target, TopicFolder):
-        spark = df.sparkSession
-        ends = target.end_offsets(spark).agg(F.max("end_offset")).first()[0]
-        write_no = 0 if ends is None else ends // _OFFSETS_PER_WRITE + 1
-        base = F.lit(write_no * _OFFSETS_PER_WRITE)
+        # The write starts above the highest offset already there, so offsets
+        # stay unique and increasing however many partitions the write has.
+        highest = target.end_offsets(spark=df.sparkSession).agg(F.max("end_offset")).first()[0]
+        base = F.lit(0 if highest is None else highest + 1)
         _folder_messages(df, target.topic or "", partitions, base).write.mode("append").parquet(target.path)
         return
     raise TypeError(f"unsupported topic target: {target!r}")
@@ -82,10 +92,22 @@ def publish_stream(
         return writer.option("topic", target.topic).start()
     if isinstance(target, TopicFolder):
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            base = F.lit(batch_id * _OFFSETS_PER_WRITE)
-            _folder_messages(batch, target.topic or "", partitions, base).write.mode("overwrite").parquet(
-                f"{target.path}/batch_id={batch_id}"
-            )
+            write_folder_batch(batch, target, batch_id, partitions)
 
         return writer.foreachBatch(write_batch).start()
     raise TypeError(f"unsupported topic target: {target!r}")
+
+
+def write_folder_batch(batch: DataFrame, target: TopicFolder, batch_id: int, partitions: int = 4) -> None:
+    """Write one micro-batch to a topic folder, replacing an earlier copy of it.
+
+    Micro-batches start at fixed offset spacing (finding the highest offset
+    would scan the folder every batch), so a batch is written by at most
+    ``_MAX_WRITE_PARTITIONS`` tasks to keep its offsets inside its span.
+    """
+    if _num_partitions(batch) > _MAX_WRITE_PARTITIONS:
+        batch = batch.coalesce(_MAX_WRITE_PARTITIONS)
+    base = F.lit(batch_id * _OFFSETS_PER_WRITE)
+    _folder_messages(batch, target.topic or "", partitions, base).write.mode("overwrite").parquet(
+        f"{target.path}/batch_id={batch_id}"
+    )

@@ -97,3 +97,18 @@ def test_thin_scans_are_spread_and_wide_scans_left_alone(spark, scratch_dir):
     # Each scan task is dealt into at most max_fanout parts.
     if cores >= 4:
         assert spread_thin_scan(spark.range(0, 1000, 1, 1), max_fanout=2).rdd.getNumPartitions() == 2
+
+
+def test_wide_micro_batches_never_share_offsets(spark, scratch_dir):
+    from contrail.sinks.topics import write_folder_batch
+
+    topic = TopicFolder(f"{scratch_dir}/wide", "flight-events")
+    # Rows only in the last of 2060 Spark partitions, past the 2048 whose
+    # monotonically increasing ids fit in one micro-batch's offset span.
+    wide = spark.range(0, 2060, 1, 2060).where(F.col("id") >= 2040)
+    write_folder_batch(wide.select(F.col("id").cast("string").alias("key"), F.lit("x").alias("value")), topic, 0)
+    write_folder_batch(spark.createDataFrame([("a", "y"), (None, "z")], "key string, value string"), topic, 1)
+    records = topic.read(spark)
+    assert records.count() == 22
+    assert records.select("partition", "offset").distinct().count() == 22
+    assert records.where(F.col("value") == "x").agg(F.max("offset")).first()[0] < 1 << 44
