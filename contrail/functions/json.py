@@ -64,7 +64,11 @@ def parse_event_json(
 
     Scalar fields are text. ``aircraft`` (and any field named in ``nested``)
     becomes a struct when its value is a JSON object and null otherwise.
-    The parse runs once per record, whatever the number of fields kept.
+    The parse runs once per record, whatever the number of fields kept: the
+    fields come out of a one-row generator, so a later filter on a field (a
+    status, a time that must be present) is evaluated on the parsed row
+    instead of being pushed below the parse, which would parse again for the
+    filter and do it before any rebalancing of the scan.
     """
     nested = dict(nested or {})
     if "aircraft" in fields:
@@ -78,7 +82,7 @@ def parse_event_json(
         out.append((parse_nested_object(field, nested[name]) if name in nested else field).alias(name))
     if corrupt_column:
         out.append(F.col(tmp)[corrupt_column].alias(corrupt_column))
-    return parsed.select(*keep, *out)
+    return parsed.select(*keep, F.inline(F.array(F.struct(*out))))
 
 
 def json_field_text(doc: Column, field: str) -> Column:

@@ -59,3 +59,18 @@ def test_rejected_requests_never_enter_the_join(spark, test_data_dir):
     plan = executed_plan(serving.route_lookup_live(spark, f"{test_data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(origin), IsNotNull(destination)]" in plan
     assert "PushedFilters: [Or(IsNull(origin),IsNull(destination))]" in plan
+
+
+def test_filters_on_parsed_fields_do_not_parse_again(spark, test_data_dir):
+    d = f"{test_data_dir}/sf0.001"
+    for df in (
+        history.windowed_route_counts(spark, d),
+        history.cancelled_history_events(spark, d),
+        live.live_windowed_route_counts(spark, d),
+    ):
+        plan = executed_plan(df)
+        filters = [line for line in plan.splitlines() if "Filter " in line]
+        assert filters and not any("from_json(" in line for line in filters), plan
+        # The plan prints top down: the thin scan is dealt out below the parse.
+        above, below = plan.split("from_json(", 1)
+        assert "RoundRobinPartitioning" in below and "RoundRobinPartitioning" not in above
