@@ -24,11 +24,15 @@ def read_json_lines_files(spark: SparkSession, path: str | list[str]) -> DataFra
 
     Every file is split across tasks as Spark sees fit; ``file`` names the
     source file and ``line_no`` is null, since a split has no line numbers.
+    Small files are packed into few tasks, so a read with fewer tasks than
+    cores is spread over the cores before parsing.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.col("value"),
+    return spread_thin_scan(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.col("value"),
+        )
     )
 
 
