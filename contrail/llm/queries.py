@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.near_duplicates import near_duplicate_classes
+from contrail.llm.packing import pack_documents
+from contrail.llm.token_counts import token_counts
+from contrail.llm.tokens import tokenizer_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,3 +18,14 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's near-duplicate class over two-word shingles, and whether it leads the class."""
     return near_duplicate_classes(_table(spark, data_dir, "documents"), width=2, percent=80)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of padded 4096-token training sequences."""
+    return pack_documents(_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=2, capacity=4096)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds a context of 1024 tokens."""
+    counts = token_counts(_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
