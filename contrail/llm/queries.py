@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.near_duplicates import near_duplicate_classes
 from contrail.llm.packing import pack_documents
+from contrail.llm.quality import quality_verdicts
 from contrail.llm.token_counts import token_counts
 from contrail.llm.tokens import tokenizer_path
 
@@ -29,3 +30,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of 1024 tokens."""
     counts = token_counts(_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word, line and symbol counts, and whether the quality rules keep it."""
+    return quality_verdicts(_table(spark, data_dir, "documents"))
