@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.chat import formatted_conversations, parsed_conversations
+from contrail.llm.html import page_texts
 from contrail.llm.near_duplicates import near_duplicate_classes
 from contrail.llm.packing import pack_documents
 from contrail.llm.quality import quality_verdicts
@@ -35,3 +37,22 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, line and symbol counts, and whether the quality rules keep it."""
     return quality_verdicts(_table(spark, data_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_texts(_table(spark, data_dir, "pages"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Counts and digests of conversations as read back from their formatted text and loss spans."""
+    read_back = parsed_conversations(formatted_conversations(turns))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
