@@ -12,6 +12,8 @@ from contrail.llm.packing import pack_documents
 from contrail.llm.quality import quality_verdicts
 from contrail.llm.token_counts import token_counts
 from contrail.llm.tokens import tokenizer_path
+from contrail.llm.warc import archived_pages, read_archives, write_archives
+from contrail.session import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +58,10 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2("loss_text", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every web page, read the archives back and describe each record found."""
+    path = run_folder(spark, "page-archives")
+    write_archives(_table(spark, data_dir, "pages"), path)
+    return archived_pages(read_archives(spark, path))
