@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm import toxicity
 from contrail.llm.chat import formatted_conversations, parsed_conversations
+from contrail.llm.decontamination import benchmark_leaks
 from contrail.llm.html import page_texts
 from contrail.llm.near_duplicates import near_duplicate_classes
 from contrail.llm.packing import pack_documents
@@ -65,3 +67,22 @@ def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "page-archives")
     write_archives(_table(spark, data_dir, "pages"), path)
     return archived_pages(read_archives(spark, path))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from training: one in five by a checksum of its id."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the held-out fifth."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.fit(docs, _table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))))
+    return toxicity.toxicity_scores(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also when paraphrased, with the item."""
+    return benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
