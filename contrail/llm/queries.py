@@ -12,6 +12,7 @@ from contrail.llm.html import page_texts
 from contrail.llm.near_duplicates import near_duplicate_classes
 from contrail.llm.packing import pack_documents
 from contrail.llm.quality import quality_verdicts
+from contrail.llm.repeated_passages import repeated_passages
 from contrail.llm.token_counts import token_counts
 from contrail.llm.tokens import tokenizer_path
 from contrail.llm.warc import archived_pages, read_archives, write_archives
@@ -86,3 +87,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, also when paraphrased, with the item."""
     return benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that an earlier document has too."""
+    return repeated_passages(_table(spark, data_dir, "documents"))
