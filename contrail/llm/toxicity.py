@@ -214,6 +214,11 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
     return Model(*lexicon, fitted_weights(values, rows["toxic"].to_numpy(dtype=float)))
 
 
+def _scores(texts: pa.Array, automaton: LexiconAutomaton, weights: tuple[float, ...]) -> np.ndarray:
+    found = np.array([features(text.as_py(), automaton) for text in texts]).reshape(-1, 2)
+    return 1 / (1 + np.exp(-np.clip(found @ weights[:-1] + weights[-1], -30, 30)))
+
+
 def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, score)`` for each row of ``docs(doc_id, text)``; other columns are ignored.
 
@@ -224,9 +229,20 @@ def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = LexiconAutomaton(model.terms, model.stems)
         for batch in batches:
-            found = np.array([features(text.as_py(), automaton) for text in batch.column(1)]).reshape(-1, 2)
-            scores = 1 / (1 + np.exp(-np.clip(found @ model.weights[:-1] + model.weights[-1], -30, 30)))
+            scores = _scores(batch.column(1), automaton, model.weights)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["doc_id", "score"])
 
     columns = F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
     return docs.select(*columns).mapInArrow(scored, "doc_id long, score double")
+
+
+def without_toxic(docs: DataFrame, model: Model, most: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``most``, with all their columns; no row moves for it."""
+    place = docs.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = LexiconAutomaton(model.terms, model.stems)
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(place), automaton, model.weights) < most))
+
+    return docs.mapInArrow(clean, docs.schema)
