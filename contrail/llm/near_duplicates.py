@@ -34,7 +34,7 @@ BANDS = REGISTERS // BAND_ROWS
 # are no candidates: five standard deviations at 0.8 over 256 registers.
 SIGNATURE_SLACK = 0.13
 # Texts in a block when many are compared with many.
-BLOCK = 256
+BLOCK = 64
 
 _RANK_BITS = np.uint64(40)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -142,23 +142,22 @@ def _linked(percent: int):
 
 
 def _linked_blocks(percent: int):
-    """All links between the texts of two blocks, each a list of ids and shingle sets."""
+    """Links between texts of different classes in two blocks, each a list of ids, classes and shingle sets."""
 
-    def unpacked(block: pa.Scalar) -> tuple[np.ndarray, list[np.ndarray]]:
-        ids, sets = block.values.flatten()
-        return ids.to_numpy(), [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in sets]
+    def unpacked(block: pa.Scalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        ids, classes, sets = block.values.flatten()
+        return ids.to_numpy(), classes.to_numpy(), [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in sets]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left_block, right_block in zip(batch.column(0), batch.column(1)):
-                (left_ids, left), (right_ids, right) = unpacked(left_block), unpacked(right_block)
-                sizes = np.array([len(s) for s in right])
-                owner, elements = np.repeat(np.arange(len(right)), sizes), np.concatenate(right)
-                for own_id, own in zip(left_ids, left):
+            for left, right in zip(batch.column(0), batch.column(1)):
+                ids, classes, sets = unpacked(right)
+                sizes = np.array([len(s) for s in sets])
+                owner, elements = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+                for own_id, own_class, own in zip(*unpacked(left)):
                     at = np.minimum(np.searchsorted(own, elements), len(own) - 1)
-                    shared = np.bincount(owner[own[at] == elements], minlength=len(right))
-                    found = right_ids[100 * shared >= percent * (len(own) + sizes - shared)]
-                    found = found[found != own_id]
+                    shared = np.bincount(owner[own[at] == elements], minlength=len(sets))
+                    found = ids[(classes != own_class) & (100 * shared >= percent * (len(own) + sizes - shared))]
                     if len(found):
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(np.minimum(found, own_id)), pa.array(np.maximum(found, own_id))], names=["a", "b"]
@@ -191,30 +190,27 @@ def _confirmed(candidates: DataFrame, signatures: DataFrame, docs: DataFrame, wi
     return _with_both(close, sets, "shingles").mapInArrow(_linked(percent), "a long, b long")
 
 
-def _links_between(meetings: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links of each ``id`` of ``meetings(id, component)`` with the members of that component.
+def _links_across(bands: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between texts of different classes in ``bands(band, id, component, main)``.
 
+    Within a band, texts outside its ``main`` class are compared with all others.
     Both sides come in blocks of about ``BLOCK`` texts, so a row holds thousands
-    of comparisons and only true links leave a task.
+    of comparisons and only links leave a task.
     """
-    wanted = meetings.select("component").distinct()
-    members = wanted.join(classes, "component").select("component", "id").union(wanted.select("component", "component")).distinct()
-    members = stored(members, "members")
-    sets = _shingles_of(meetings.select("id").union(members.select("id")), docs, width)
+    sets = _shingles_of(bands.select("id"), docs, width)
 
     def blocks(side: DataFrame, name: str) -> DataFrame:
-        sizes = side.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+        sizes = side.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
         return (
-            side.join(sizes, "component")
+            side.join(sizes, "band")
             .join(sets, "id")
-            .groupBy("component", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
-            .agg(F.collect_list(F.struct("id", "shingles")).alias(name))
+            .groupBy("band", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+            .agg(F.collect_list(F.struct("id", "component", "shingles")).alias(name))
             .drop("block")
         )
 
-    return blocks(meetings, "left").join(blocks(members, "right"), "component").drop("component").mapInArrow(
-        _linked_blocks(percent), "a long, b long"
-    )
+    pairs = blocks(bands.where("component <> main"), "left").join(blocks(bands, "right"), "band")
+    return pairs.drop("band").mapInArrow(_linked_blocks(percent), "a long, b long").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -261,16 +257,8 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80) -
     placed = shared.select("band", "id").join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("classes"))
-    met = stored(sizes.join(mixed.where("classes > 1"), "band").select("band", "component", "main"), "mixed-bands")
-    others = placed.withColumnRenamed("component", "own").join(met.select("band", "main").distinct(), "band").where("own <> main")
-    meetings = (
-        others.drop("main")
-        .join(met, "band")
-        .where((F.col("component") != F.col("own")) & ((F.col("component") == F.col("main")) | (F.col("own") < F.col("component"))))
-        .select("id", "component")
-        .distinct()
-    )
-    more = stored(_links_between(stored(meetings, "meetings"), classes, docs, width, percent), "more-links")
+    mixed = stored(placed.join(mixed.where("classes > 1"), "band").select("band", "id", "component", "main"), "mixed-bands")
+    more = stored(_links_across(mixed, docs, width, percent), "more-links")
     if not more.isEmpty():
         classes = connected_components(more.union(classes.select("component", "id")))
 
