@@ -9,25 +9,20 @@ from contrail.functions.json import (
 from contrail.functions.routes import route_key
 from contrail.functions.times import (
     delay_minutes,
-    departure_times,
     epoch_seconds,
     format_rfc3339,
     parse_instant,
     utc_day,
 )
-from contrail.functions.identifiers import flight_id, registration
 
 __all__ = [
     "delay_minutes",
-    "departure_times",
     "epoch_seconds",
     "event_to_json",
-    "flight_id",
     "format_rfc3339",
     "json_field_text",
     "parse_event_json",
     "parse_instant",
-    "registration",
     "route_counts_to_json",
     "route_key",
     "utc_day",

@@ -14,19 +14,19 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from contrail.schema import AIRCRAFT_SCHEMA, EVENT_FIELDS
 
 # Passing options keeps Catalyst from splitting one parse into one per field.
-PERMISSIVE = {"mode": "PERMISSIVE"}
+PERMISSIVE = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Stands after a text that is parsed as an array, so that anything behind its object shows.
+END_FIELD = "__end"
 
-def _text_schema(fields: Iterable[str], corrupt_column: str | None = None) -> StructType:
-    cols = [StructField(name, StringType()) for name in fields]
-    if corrupt_column:
-        cols.append(StructField(corrupt_column, StringType()))
-    return StructType(cols)
+
+def _text_schema(fields: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in fields])
 
 
 def parse_object_text(
@@ -38,10 +38,27 @@ def parse_object_text(
     JSON text; a missing field or JSON null is null. Text that is not one JSON
     object gives null fields (and, if asked, its full text in ``corrupt_column``).
     """
-    options = dict(PERMISSIVE)
-    if corrupt_column:
-        options["columnNameOfCorruptRecord"] = corrupt_column
-    return F.from_json(text, _text_schema(fields, corrupt_column), options)
+    row = _text_schema([*fields, END_FIELD])
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{END_FIELD}":"end"}}]'))
+
+    def checked(items: Column) -> Column:
+        # Exactly the object and the mark: no other text, and no second object.
+        whole = (F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull() & F.coalesce(F.get(items, F.lit(1))[END_FIELD] == "end", F.lit(False))
+        whole = F.coalesce(whole, F.lit(False))
+        found = [F.when(whole, F.get(items, F.lit(0))[name]).alias(name) for name in fields]
+        if corrupt_column:
+            found.append(F.when(~whole, text).alias(corrupt_column))
+        return F.struct(*found)
+
+    # The lambda's argument is parsed once, however many fields come of it.
+    return F.get(F.transform(F.array(F.from_json(marked, ArrayType(row), PERMISSIVE)), checked), F.lit(0))
+
+
+def parse_document(text: Column) -> Column:
+    """A text as a variant if it is one complete JSON value; else null, also with other text behind it."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def parse_nested_object(text: Column, schema: StructType) -> Column:
@@ -196,7 +213,7 @@ def infer_object_schema(df: DataFrame, json_col: str) -> StructType:
     the merged schema (a single string) reaches the driver. Fields that are
     objects everywhere they occur become structs; any other field is text.
     """
-    doc = F.try_parse_json(F.col(json_col))
+    doc = parse_document(F.col(json_col))
     merged = df.select(
         F.schema_of_variant_agg(F.when(is_json_object(doc), doc)).alias("schema")
     ).first()["schema"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # RFC 3339 date-time with a T separator, optional fraction of up to nine
 # digits, and a Z or +hh:mm / -hh:mm offset.
-RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 # Rendering styles: whole seconds with Z, or six fraction digits with +00:00.
 WHOLE_SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
@@ -53,18 +53,3 @@ def format_rfc3339(ts: Column, style: str = "micros") -> Column:
 def utc_day(ts: Column) -> Column:
     """The UTC calendar day of an instant."""
     return F.to_date(to_utc_wall_clock(ts))
-
-
-def departure_times(
-    base: Column, lead_minutes: Column, delay_minutes_: Column, status: Column
-) -> tuple[Column, Column]:
-    """Scheduled and actual departure for generated events.
-
-    Scheduled is ``base`` plus ``lead_minutes``; actual is scheduled plus the
-    delay, and is set only when the flight has departed.
-    """
-    scheduled = F.timestamp_add("MINUTE", lead_minutes, base)
-    actual = F.when(
-        status == F.lit("departed"), F.timestamp_add("MINUTE", delay_minutes_, scheduled)
-    )
-    return scheduled, actual

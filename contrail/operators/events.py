@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.json import (
+    parse_document,
     infer_object_schema,
     is_json_object,
     json_field_text,
@@ -29,17 +30,6 @@ def non_blank_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
     return lines.where(~F.col(text_col).rlike(BLANK_LINE_PATTERN))
 
 
-def decode_payload(records: DataFrame, value_col: str = "value", out_col: str = "json_str") -> DataFrame:
-    """Keep only the message value, decoded from UTF-8 bytes to text."""
-    return records.select(F.col(value_col).cast("string").alias(out_col))
-
-
-def flatten_event(df: DataFrame, struct_col: str = "data") -> DataFrame:
-    """Expand a parsed event struct into its fields; nested structs stay nested."""
-    others = [F.col(c) for c in df.columns if c != struct_col]
-    return df.select(*others, f"{struct_col}.*")
-
-
 def events_from_json(
     df: DataFrame, json_col: str, fields: Sequence[str] = EVENT_FIELDS
 ) -> DataFrame:
@@ -106,7 +96,7 @@ def filter_cancelled(events: DataFrame, status: str = "cancelled") -> DataFrame:
 
 def payload_doc(value: Column) -> Column:
     """A topic value parsed without a schema, as a variant; null when it is not JSON."""
-    return F.try_parse_json(value.cast("string"))
+    return parse_document(value.cast("string"))
 
 
 def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:

@@ -48,7 +48,7 @@ def typed_history(spark: SparkSession, data_dir: str, fields=EVENT_FIELDS) -> Da
 
 def scan_history_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """History records with a schema inferred from every line; bad lines kept with their text."""
-    return ev.scan_json_lines(history_lines(spark, data_dir)).drop("file", "line_no")
+    return ev.scan_json_lines(history_lines(spark, data_dir).select("value"))
 
 
 def typed_history_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,6 @@ AIRCRAFT_SCHEMA = StructType(
     [StructField("model", StringType()), StructField("registration", StringType())]
 )
 
-# The fixed wire schema: all scalars as text, aircraft nested.
-EVENT_SCHEMA = StructType(
-    [StructField(name, StringType()) for name in SCALAR_EVENT_FIELDS]
-    + [StructField("aircraft", AIRCRAFT_SCHEMA)]
-)
-
 # Columns of one record of a topic, as Spark's Kafka source delivers it.
 TOPIC_RECORD_SCHEMA = StructType(
     [

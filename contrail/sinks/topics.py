@@ -8,11 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.sources.topics import KafkaTopic, TopicFolder
 
-# Offsets within a write come from monotonically_increasing_id(), which puts
-# the Spark partition index above bit 33: a write of at most 2^11 partitions
-# stays below 2^44, the spacing of micro-batch writes.
-_OFFSETS_PER_WRITE = 1 << 44
-_MAX_WRITE_PARTITIONS = 1 << 11
+# A task's rows take every so many offsets, so up to 2^20 tasks never share one.
+_TASKS_PER_WRITE = 1 << 20
+
+
+def _offset_in_write() -> Column:
+    """Unique within a write, and small: the row's place in its task, then the task."""
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return place * _TASKS_PER_WRITE + F.spark_partition_id()
 
 
 def _folder_messages(df: DataFrame, topic: str, partitions: int, base_offset: Column) -> DataFrame:
@@ -25,19 +28,12 @@ def _folder_messages(df: DataFrame, topic: str, partitions: int, base_offset: Co
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         partition.cast("int").alias("partition"),
-        (base_offset + F.monotonically_increasing_id()).alias("offset"),
+        (base_offset + _offset_in_write()).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 
 
-def _num_partitions(df: DataFrame) -> int:
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:
-        return 0
-
-
 def publish(df: DataFrame, target, partitions: int = 4) -> None:
     """Publish a batch of ``key``/``value`` rows (key may be absent or null).
 
@@ -91,23 +87,29 @@ def publish_stream(
             writer = writer.option(k, v)
         return writer.option("topic", target.topic).start()
     if isinstance(target, TopicFolder):
+        # Known after the first micro-batch since the start, which looks it up in the folder.
+        following: list[int] = []
+
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            write_folder_batch(batch, target, batch_id, partitions)
+            following[:] = [write_folder_batch(batch, target, batch_id, partitions, *following)]
 
         return writer.foreachBatch(write_batch).start()
     raise TypeError(f"unsupported topic target: {target!r}")
 
 
-def write_folder_batch(batch: DataFrame, target: TopicFolder, batch_id: int, partitions: int = 4) -> None:
+def write_folder_batch(
+    batch: DataFrame, target: TopicFolder, batch_id: int, partitions: int = 4, first_offset: int | None = None
+) -> int:
     """Write one micro-batch to a topic folder, replacing an earlier copy of it.
 
-    Micro-batches start at fixed offset spacing (finding the highest offset
-    would scan the folder every batch), so a batch is written by at most
-    ``_MAX_WRITE_PARTITIONS`` tasks to keep its offsets inside its span.
+    Offsets begin at ``first_offset``, by default above all in the folder.
+    Returns the first offset for the next micro-batch.
     """
-    if _num_partitions(batch) > _MAX_WRITE_PARTITIONS:
-        batch = batch.coalesce(_MAX_WRITE_PARTITIONS)
-    base = F.lit(batch_id * _OFFSETS_PER_WRITE)
-    _folder_messages(batch, target.topic or "", partitions, base).write.mode("overwrite").parquet(
-        f"{target.path}/batch_id={batch_id}"
-    )
+    spark = batch.sparkSession
+    if first_offset is None:
+        highest = target.end_offsets(spark).agg(F.max("end_offset")).first()[0]
+        first_offset = 0 if highest is None else highest + 1
+    path = f"{target.path}/batch_id={batch_id}"
+    _folder_messages(batch, target.topic or "", partitions, F.lit(first_offset)).write.mode("overwrite").parquet(path)
+    highest = spark.read.schema("offset bigint").parquet(path).agg(F.max("offset")).first()[0]
+    return first_offset if highest is None else highest + 1

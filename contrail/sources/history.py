@@ -7,16 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contrail.operators.events import history_records, scan_json_lines
-from contrail.sources.scans import spread_thin_scan
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of lines with columns ``file``, ``line_no`` and ``value``.
-
-    A table read by fewer tasks than there are cores is spread over the cores
-    first, so that parsing runs on every core.
-    """
-    return spread_thin_scan(spark.read.parquet(path).select("file", "line_no", "value"))
+    """A Parquet table of lines with columns ``file``, ``line_no`` and ``value``."""
+    return spark.read.parquet(path).select("file", "line_no", "value")
 
 
 def read_json_lines_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -24,15 +19,11 @@ def read_json_lines_files(spark: SparkSession, path: str | list[str]) -> DataFra
 
     Every file is split across tasks as Spark sees fit; ``file`` names the
     source file and ``line_no`` is null, since a split has no line numbers.
-    Small files are packed into few tasks, so a read with fewer tasks than
-    cores is spread over the cores before parsing.
     """
-    return spread_thin_scan(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            F.col("value"),
-        )
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value"),
     )
 
 
@@ -45,5 +36,5 @@ def scan_json_events(spark: SparkSession, path: str | list[str], schema: StructT
     """
     lines = read_json_lines_files(spark, path)
     if schema is None:
-        return scan_json_lines(lines).drop("file", "line_no")
+        return scan_json_lines(lines.select("value"))
     return history_records(lines, [f.name for f in schema.fields]).drop("file", "line_no")

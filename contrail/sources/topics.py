@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.schema import TOPIC_RECORD_SCHEMA
-from contrail.sources.scans import spread_thin_scan
 
 _GLOB_CHARS = set("*?[]{}")
 TOPIC_COLUMNS = TOPIC_RECORD_SCHEMA.fieldNames()
@@ -80,7 +79,9 @@ class TopicFolder:
         """The highest offset of every partition: one row per partition."""
         try:
             return self.read(spark).groupBy("partition").agg(F.max("offset").alias("end_offset"))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], "partition int, end_offset bigint")
 
     def read_stream(self, spark: SparkSession, starting: str, checkpoint: str) -> DataFrame:
@@ -107,7 +108,9 @@ def _skip_records_before_first_start(
     saved = f"{checkpoint}/contrail-start-offsets"
     try:
         ends = spark.read.parquet(saved).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         ends_df = source.end_offsets(spark)
         ends_df.coalesce(1).write.mode("overwrite").parquet(saved)
         ends = spark.read.parquet(saved).collect()
@@ -121,13 +124,8 @@ def _skip_records_before_first_start(
 
 
 def read_topic(spark: SparkSession, source, starting: str = "earliest") -> DataFrame:
-    """All records of a topic as a batch DataFrame.
-
-    A topic read by fewer tasks than there are cores (few partitions, or a
-    folder of few row groups) is spread over the cores first, so that decoding
-    runs on every core.
-    """
-    return spread_thin_scan(source.read(spark, starting))
+    """All records of a topic as a batch DataFrame."""
+    return source.read(spark, starting)
 
 
 def stream_topic_latest(spark: SparkSession, source, checkpoint: str) -> DataFrame:

@@ -41,14 +41,13 @@ def start_offset_archive(records: DataFrame, path: str, checkpoint: str, trigger
     ]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*columns).persist()
-        try:
-            rows.write.mode("overwrite").parquet(f"{path}/records/batch_id={batch_id}")
-            rows.groupBy("partition").agg(F.max("offset").alias("end_offset")).write.mode("overwrite").parquet(
-                f"{path}/offsets/batch_id={batch_id}"
-            )
-        finally:
-            rows.unpersist()
+        written = f"{path}/records/batch_id={batch_id}"
+        batch.select(*columns).write.mode("overwrite").parquet(written)
+        # The offsets come from the files just written, so nothing is cached.
+        offsets = batch.sparkSession.read.schema("partition int, offset bigint").parquet(written)
+        offsets.groupBy("partition").agg(F.max("offset").alias("end_offset")).write.mode("overwrite").parquet(
+            f"{path}/offsets/batch_id={batch_id}"
+        )
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if trigger:

@@ -38,17 +38,14 @@ def start_changelog(
     return _writer(counts, checkpoint, output_mode, trigger, name).foreachBatch(write_batch).start()
 
 
-def start_console(
-    sdf: DataFrame, checkpoint: str, trigger: dict | None = None, rows: int = 1000, output_mode: str = "update"
-) -> StreamingQuery:
-    """Print each micro-batch's updates on the driver's standard output."""
-    return (
-        _writer(sdf, checkpoint, output_mode, trigger, None)
-        .format("console")
-        .option("truncate", "false")
-        .option("numRows", str(rows))
-        .start()
-    )
+def start_console(sdf: DataFrame, checkpoint: str, trigger: dict | None = None, output_mode: str = "update") -> StreamingQuery:
+    """Print every update of each micro-batch as a line of its first column, one partition at a time."""
+
+    def print_batch(batch: DataFrame, batch_id: int) -> None:
+        for row in batch.toLocalIterator():
+            print(row[0], flush=True)
+
+    return _writer(sdf, checkpoint, output_mode, trigger, None).foreachBatch(print_batch).start()
 
 
 def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -58,7 +55,9 @@ def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     try:
         return spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
 
 

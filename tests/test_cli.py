@@ -3,7 +3,7 @@
 import argparse
 import os
 
-from conftest import make_lines, make_records
+from builders import make_lines, make_records
 from contrail.__main__ import _topic, main
 from contrail.operators import events as ev
 from contrail.operators import views

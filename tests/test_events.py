@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import make_lines, make_records
+from builders import make_lines, make_records
 from contrail.functions.times import delay_minutes, format_rfc3339, parse_instant
 from contrail.operators import events as ev
 from contrail.operators import quality, views

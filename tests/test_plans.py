@@ -1,7 +1,7 @@
 """The physical plans: pruned scans, one shuffle per view, no Python in the hot path."""
 
 from contrail.operators import events as ev
-from contrail.operators import views
+from contrail.operators import quality, views
 from contrail.plans import history, live, serving
 from contrail.plans.history import history_lines
 
@@ -22,12 +22,11 @@ def test_batch_views_scan_and_shuffle_the_input_once(spark, test_data_dir):
     assert "Expand" in plan
 
 
-def test_thin_history_scan_is_dealt_to_every_core_before_parsing(spark, test_data_dir):
-    # The sample table is a single row group, so its scan is one task.
+def test_plans_do_not_depend_on_the_size_of_the_scan(spark, test_data_dir):
     df = views.batch_views(ev.typed_events(ev.history_records(history_lines(spark, f"{test_data_dir}/sf0.001"))))
     plan = executed_plan(df)
     assert plan.count("FileScan parquet") == 1
-    assert plan.count("RoundRobinPartitioning") == 1
+    assert "RoundRobinPartitioning" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
     assert "ReadSchema: struct<value:string>" in plan
 
@@ -71,6 +70,24 @@ def test_filters_on_parsed_fields_do_not_parse_again(spark, test_data_dir):
         plan = executed_plan(df)
         filters = [line for line in plan.splitlines() if "Filter " in line]
         assert filters and not any("from_json(" in line for line in filters), plan
-        # The plan prints top down: the thin scan is dealt out below the parse.
-        above, below = plan.split("from_json(", 1)
-        assert "RoundRobinPartitioning" in below and "RoundRobinPartitioning" not in above
+
+
+def test_a_hot_line_is_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        lines = spark.range(0, 40_000, 1, 8).selectExpr(
+            "concat('f', id) AS file", "id AS line_no", "IF(id % 2 = 0, 'hot', concat('line ', id DIV 4)) AS value"
+        )
+        assert "skew=true" in executed_plan(quality.repeated_lines(lines))
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -6,7 +6,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import make_records
+from builders import make_records
 from contrail.operators import events as ev
 from contrail.operators import quality, serving, views
 from contrail.streaming.counters import stream_route_counts, stream_valid_route_counts

@@ -1,4 +1,4 @@
-from conftest import make_records
+from builders import make_records
 from contrail.operators import serving
 
 

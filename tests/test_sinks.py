@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import make_lines
+from builders import make_lines
 from contrail.operators import events as ev
 from contrail.plans.history import batch_views_job, canonical_event_json, history_objects, read_view_folders
 from contrail.sinks.files import sink_catalog_table, sink_text_shards
@@ -80,35 +80,15 @@ def test_publish_to_folder_topic_keeps_keys_and_unique_offsets(spark, scratch_di
     assert len({r["partition"] for r in rows if r["key"] == b"K1"}) == 1
 
 
-def test_thin_scans_are_spread_and_wide_scans_left_alone(spark, scratch_dir):
-    from contrail.sources.history import read_line_table
-    from contrail.sources.scans import spread_thin_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    texts = [f'{{"n":{i}}}' for i in range(200)] + ["", "{}", "{}"]
-    make_lines(spark, texts).coalesce(1).write.parquet(f"{scratch_dir}/thin")
-    thin = read_line_table(spark, f"{scratch_dir}/thin")
-    assert thin.rdd.getNumPartitions() == max(cores, 1)
-    assert sorted(thin.collect()) == sorted(make_lines(spark, texts).collect())
-
-    wide = spark.range(0, 1000, 1, cores + 3)
-    assert spread_thin_scan(wide) is wide
-
-    # Each scan task is dealt into at most max_fanout parts.
-    if cores >= 4:
-        assert spread_thin_scan(spark.range(0, 1000, 1, 1), max_fanout=2).rdd.getNumPartitions() == 2
-
-
 def test_wide_micro_batches_never_share_offsets(spark, scratch_dir):
     from contrail.sinks.topics import write_folder_batch
 
     topic = TopicFolder(f"{scratch_dir}/wide", "flight-events")
-    # Rows only in the last of 2060 Spark partitions, past the 2048 whose
-    # monotonically increasing ids fit in one micro-batch's offset span.
     wide = spark.range(0, 2060, 1, 2060).where(F.col("id") >= 2040)
     write_folder_batch(wide.select(F.col("id").cast("string").alias("key"), F.lit("x").alias("value")), topic, 0)
-    write_folder_batch(spark.createDataFrame([("a", "y"), (None, "z")], "key string, value string"), topic, 1)
+    write_folder_batch(spark.createDataFrame([("a", "y"), (None, "z")], "key string, value string"), topic, 524_288)
     records = topic.read(spark)
     assert records.count() == 22
     assert records.select("partition", "offset").distinct().count() == 22
-    assert records.where(F.col("value") == "x").agg(F.max("offset")).first()[0] < 1 << 44
+    last, first = (records.where(c).agg(f("offset")).first()[0] for c, f in ((F.col("value") == "x", F.max), (F.col("value") != "x", F.min)))
+    assert last < first

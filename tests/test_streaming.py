@@ -2,7 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import make_records
+from builders import make_records
 from contrail.operators import events as ev
 from contrail.operators import serving, views
 from contrail.schema import TOPIC_RECORD_SCHEMA
