@@ -10,7 +10,7 @@ Two parsing policies coexist on purpose:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,33 +25,44 @@ PERMISSIVE = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumer
 END_FIELD = "__end"
 
 
-def _text_schema(fields: Iterable[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in fields])
-
-
 def parse_object_text(
-    text: Column, fields: Sequence[str], corrupt_column: str | None = None
+    text: Column,
+    fields: Sequence[str],
+    corrupt_column: str | None = None,
+    nested: dict[str, StructType] | None = None,
 ) -> Column:
     """Parse a JSON object into a struct of text fields.
 
     Strings keep their text; numbers, booleans, objects and arrays keep their
-    JSON text; a missing field or JSON null is null. Text that is not one JSON
-    object gives null fields (and, if asked, its full text in ``corrupt_column``).
+    JSON text; a missing field or JSON null is null. A field named in ``nested``
+    is a struct, and null unless its value is a JSON object. Fields whose names
+    differ only in case share the column of the first, which takes the first
+    value that isn't null. Text that is not one JSON object gives null fields
+    (and, if asked, its full text in ``corrupt_column``).
     """
-    row = _text_schema([*fields, END_FIELD])
+    nested = nested or {}
+    row = StructType([StructField(name, nested.get(name, StringType())) for name in [*fields, END_FIELD]])
+    # Places stand for names while fields are picked, since Spark finds names in any case.
+    placed = ArrayType(StructType([StructField(f"_{i}", field.dataType) for i, field in enumerate(row)]))
+    places: dict[str, list[int]] = {}
+    for i, name in enumerate(fields):
+        places.setdefault(name.lower(), []).append(i)
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{END_FIELD}":"end"}}]'))
 
     def checked(items: Column) -> Column:
         # Exactly the object and the mark: no other text, and no second object.
-        whole = (F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull() & F.coalesce(F.get(items, F.lit(1))[END_FIELD] == "end", F.lit(False))
+        whole = (F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull() & F.coalesce(F.get(items, F.lit(1))[f"_{len(fields)}"] == "end", F.lit(False))
         whole = F.coalesce(whole, F.lit(False))
-        found = [F.when(whole, F.get(items, F.lit(0))[name]).alias(name) for name in fields]
+        found = [
+            F.when(whole, F.coalesce(*[F.get(items, F.lit(0))[f"_{i}"] for i in same])).alias(fields[same[0]])
+            for same in places.values()
+        ]
         if corrupt_column:
             found.append(F.when(~whole, text).alias(corrupt_column))
         return F.struct(*found)
 
     # The lambda's argument is parsed once, however many fields come of it.
-    return F.get(F.transform(F.array(F.from_json(marked, ArrayType(row), PERMISSIVE)), checked), F.lit(0))
+    return F.get(F.transform(F.array(F.from_json(marked, ArrayType(row), PERMISSIVE).cast(placed)), checked), F.lit(0))
 
 
 def parse_document(text: Column) -> Column:
@@ -61,15 +72,6 @@ def parse_document(text: Column) -> Column:
     return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def parse_nested_object(text: Column, schema: StructType) -> Column:
-    """Re-parse the JSON text of a nested field as a struct.
-
-    Null unless the text is a JSON object, so a string or number where an
-    object belongs gives a null struct instead of spoiling the whole record.
-    """
-    return F.when(text.startswith("{"), F.from_json(text, schema, PERMISSIVE))
-
-
 def parse_event_json(
     df: DataFrame,
     json_col: str,
@@ -91,12 +93,10 @@ def parse_event_json(
     if "aircraft" in fields:
         nested.setdefault("aircraft", AIRCRAFT_SCHEMA)
     tmp = "__parsed"
-    parsed = df.withColumn(tmp, parse_object_text(F.col(json_col), fields, corrupt_column))
+    parsed = df.withColumn(tmp, parse_object_text(F.col(json_col), fields, corrupt_column, nested))
     keep = [F.col(c) for c in df.columns if c != json_col]
-    out = []
-    for name in fields:
-        field = F.col(tmp)[name]
-        out.append((parse_nested_object(field, nested[name]) if name in nested else field).alias(name))
+    columns = {name.lower(): name for name in reversed(fields)}
+    out = [F.col(tmp)[columns[key]].alias(columns[key]) for key in dict.fromkeys(name.lower() for name in fields)]
     if corrupt_column:
         out.append(F.col(tmp)[corrupt_column].alias(corrupt_column))
     return parsed.select(*keep, F.inline(F.array(F.struct(*out))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -61,12 +62,14 @@ def scan_json_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
 
     Event fields come first in their usual order, then any other fields found,
     then ``corrupt_record`` holding the full text of lines that are not objects.
+    Names that differ only in case share one column, as text.
     """
     records = non_blank_lines(lines, text_col)
     inferred = infer_object_schema(records, text_col)
     names = [f.name for f in inferred.fields if f.name != CORRUPT_COLUMN]
     ordered = [n for n in EVENT_FIELDS if n in names] + sorted(n for n in names if n not in EVENT_FIELDS)
-    nested = {f.name: f.dataType for f in inferred.fields if f.dataType.typeName() == "struct"}
+    spellings = Counter(n.lower() for n in names)
+    nested = {f.name: f.dataType for f in inferred.fields if f.dataType.typeName() == "struct" and spellings[f.name.lower()] == 1}
     return parse_event_json(records, text_col, ordered, corrupt_column=CORRUPT_COLUMN, nested=nested)
 
 

@@ -49,3 +49,18 @@ def test_the_console_prints_every_update(spark, scratch_dir, capsys):
     stream = spark.readStream.schema("line string").parquet(f"{scratch_dir}/in")
     run_to_end(start_console(stream, f"{scratch_dir}/checkpoint", {"availableNow": True}, output_mode="append"))
     assert sorted(capsys.readouterr().out.split("\n")[:-1]) == sorted(f"line {i}" for i in range(3000))
+
+
+def test_a_text_that_looks_like_an_aircraft_is_none(spark):
+    # Made-up events: an object, a text holding an object, a number.
+    values = ['{"model":"X","registration":7}', '"{\\"model\\":\\"X\\"}"', "5"]
+    lines = make_lines(spark, [f'{{"aircraft":{v},"status":"s"}}' for v in values])
+    got = [(r["aircraft"] and tuple(r["aircraft"]), r["status"]) for r in events.history_records(lines).collect()]
+    assert got == [(("X", "7"), "s"), (None, "s"), (None, "s")]
+
+
+def test_names_that_differ_in_case_share_a_column(spark):
+    lines = make_lines(spark, ['{"Origin":"A"}', '{"origin":"B"}', '{"Origin":"C","origin":"D"}']).select("value")
+    scanned = events.scan_json_lines(lines)
+    assert scanned.columns == ["origin", "corrupt_record"]
+    assert [r["origin"] for r in scanned.collect()] == ["A", "B", "D"]
