@@ -5,8 +5,13 @@ Jobs:
 * ``batch-views``   recompute the three batch views from history input;
 * ``route-counts``  run the speed-layer route counter from the event topic
   to the count topic until stopped;
-* ``validated-counts``  run the validating route counter, printing updates;
-* ``archive``       append every event payload to a text archive.
+* ``validated-counts``  run the validating route counter, printing updates, or
+  publishing them if a count topic is given;
+* ``windowed-counts``  write live flights per route and 5-minute window to a changelog;
+* ``serving-table``  keep the table of current totals per route from the count topic;
+* ``status-board``  keep the newest state of every flight id from the event topic;
+* ``archive``       append every event payload to a text archive;
+* ``offset-archive``  archive every event record with its partition, offset and time.
 
 Topics are Kafka topics (``--bootstrap-servers``) or Parquet topic folders
 (``--events-folder`` / ``--counts-folder``).
@@ -49,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     views.add_argument("--output", help="folder for the view folders (target files)")
     views.add_argument("--table-format", default="delta", help="table format (target tables)")
 
-    for name in ("route-counts", "validated-counts", "archive"):
+    with_output = ("windowed-counts", "serving-table", "status-board", "archive", "offset-archive")
+    for name in ("route-counts", "validated-counts", *with_output):
         job = sub.add_parser(name)
         job.add_argument("--bootstrap-servers")
         job.add_argument(
@@ -62,11 +68,12 @@ def main(argv: list[str] | None = None) -> None:
         job.add_argument("--checkpoint", required=True)
         job.add_argument("--interval", help="processing-time trigger, e.g. '10 seconds'")
         job.add_argument("--available-now", action="store_true", help="process what is there, then stop")
-        if name == "route-counts":
+        if name in ("route-counts", "serving-table", "validated-counts"):
             job.add_argument("--counts-folder")
-            job.add_argument("--counts-topic", default=ROUTE_COUNTS_TOPIC)
+            job.add_argument("--counts-topic", default=None if name == "validated-counts" else ROUTE_COUNTS_TOPIC)
+        if name == "route-counts":
             job.add_argument("--key-by-route", action="store_true")
-        if name == "archive":
+        if name in with_output:
             job.add_argument("--output", required=True)
 
     args = parser.parse_args(argv)
@@ -79,6 +86,13 @@ def main(argv: list[str] | None = None) -> None:
         batch_views_job(spark, lines, args.target, args.output, args.table_format)
         return
 
+    if args.job == "serving-table":
+        from contrail.streaming.jobs import serving_totals_job
+
+        counts = _topic(args, args.counts_folder, args.counts_topic, source=True)
+        serving_totals_job(spark, counts, args.checkpoint, args.output, _trigger(args)).awaitTermination()
+        return
+
     events = _topic(args, args.events_folder, args.events_topic, source=True)
     if args.job == "route-counts":
         from contrail.streaming.jobs import route_count_stream_job
@@ -88,7 +102,24 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "validated-counts":
         from contrail.streaming.jobs import validated_route_count_job
 
-        query = validated_route_count_job(spark, events, args.checkpoint, trigger=_trigger(args))
+        publish = args.counts_folder or args.counts_topic
+        counts = _topic(args, args.counts_folder, args.counts_topic or ROUTE_COUNTS_TOPIC) if publish else None
+        query = validated_route_count_job(spark, events, args.checkpoint, topic=counts, trigger=_trigger(args))
+    elif args.job == "windowed-counts":
+        from contrail.streaming.changelog import start_changelog
+        from contrail.streaming.windowed import stream_windowed_route_counts
+
+        counts = stream_windowed_route_counts(events.read_stream(spark, "earliest", args.checkpoint))
+        query = start_changelog(counts, args.output, args.checkpoint, _trigger(args))
+    elif args.job == "status-board":
+        from contrail.streaming.jobs import status_board_job
+
+        query = status_board_job(spark, events, args.checkpoint, args.output, _trigger(args))
+    elif args.job == "offset-archive":
+        from contrail.streaming.archive import start_offset_archive
+
+        records = events.read_stream(spark, "earliest", args.checkpoint)
+        query = start_offset_archive(records, args.output, args.checkpoint, _trigger(args))
     else:
         from contrail.streaming.archive import start_raw_archive
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.times import epoch_seconds
+from contrail.operators import events as ev
 
 VIEW_COLUMNS = (
     "view",
@@ -38,6 +39,43 @@ def avg_delay_by_airline(events: DataFrame) -> DataFrame:
     return events.groupBy("airline").agg(_mean_minutes(F.sum(sec), F.count(sec)).alias("avg_delay_min"))
 
 
+def delay_percentiles_by_route(events: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile of the delay in minutes per route, each a delay that occurred.
+
+    Equal delays are counted first, so the delays of a busy route are ranked by
+    their distinct seconds and not flight by flight.
+    """
+    route = ["origin", "destination"]
+    counted = events.groupBy(*route, _delay_seconds().alias("sec")).agg(F.count(F.lit(1)).alias("n")).where("sec IS NOT NULL")
+    ranked = counted.withColumn("upto", F.sum("n").over(Window.partitionBy(*route).orderBy("sec"))).withColumn(
+        "delays", F.sum("n").over(Window.partitionBy(*route))
+    )
+
+    def percentile(share: int) -> Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("delays") * share, F.col("sec"))) / F.lit(60)
+
+    return ranked.groupBy(*route).agg(
+        F.sum("n").alias("delays"),
+        percentile(50).alias("median_min"),
+        percentile(90).alias("p90_min"),
+        percentile(99).alias("p99_min"),
+    )
+
+
+def delays_against_usual(records: DataFrame, usual: DataFrame) -> DataFrame:
+    """Delay of each topic record that has one, beside its airline's ``avg_delay_min`` in ``usual``.
+
+    Airlines match exactly, null matching null; without a usual delay the row stays, with null.
+    """
+    fields = ("flight_id", "airline", "scheduled_departure", "actual_departure")
+    live = ev.typed_events(ev.topic_events(records.select("partition", "offset", "value"), fields))
+    live = live.where(F.col("delay_min").isNotNull())
+    known = usual.select(F.col("airline").alias("usual_airline"), F.col("avg_delay_min").alias("usual_delay_min"))
+    return live.join(known, F.col("airline").eqNullSafe(F.col("usual_airline")), "left").select(
+        "partition", "offset", "flight_id", "airline", "delay_min", "usual_delay_min"
+    )
+
+
 def route_counts(events: DataFrame) -> DataFrame:
     """Records per directed (origin, destination) pair; null keys form their own groups."""
     return events.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("flight_count"))

@@ -68,6 +68,12 @@ def history_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.route_counts(records)
 
 
+def delay_percentiles_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical and the bad departure delays of every route in the history."""
+    fields = ("origin", "destination", "scheduled_departure", "actual_departure")
+    return views.delay_percentiles_by_route(typed_history(spark, data_dir, fields))
+
+
 def cancelled_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled history records per airline."""
     records = ev.history_records(history_lines(spark, data_dir), ("airline", "status"))
@@ -274,6 +280,15 @@ CANCELLED_HISTORY_EVENTS_SQL = HISTORY_CTE + _TYPED_SELECT + " FROM events WHERE
 AVG_DELAY_BY_AIRLINE_SQL = HISTORY_CTE + (
     "SELECT airline, sum(delay_s) / count(delay_s) / 60 AS avg_delay_min FROM events GROUP BY airline"
 )
+DELAY_PERCENTILES_BY_ROUTE_SQL = HISTORY_CTE + """
+, ranked AS (
+  SELECT origin, destination, delay_s, cume_dist() OVER (PARTITION BY origin, destination ORDER BY delay_s) AS share
+  FROM events WHERE delay_s IS NOT NULL
+)
+SELECT origin, destination, count(*) AS delays, min(delay_s) FILTER (share >= 0.5) / 60 AS median_min,
+  min(delay_s) FILTER (share >= 0.9) / 60 AS p90_min, min(delay_s) FILTER (share >= 0.99) / 60 AS p99_min
+FROM ranked GROUP BY ALL
+"""
 HISTORY_ROUTE_COUNTS_SQL = HISTORY_CTE + (
     "SELECT origin, destination, count(*) AS flight_count FROM events GROUP BY origin, destination"
 )

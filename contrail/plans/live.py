@@ -29,6 +29,11 @@ def topic_records_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return records_as_text(topic_records(spark, data_dir))
 
 
+def feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitoring figures of the event topic per partition and hour."""
+    return quality.feed_health_by_hour(topic_records(spark, data_dir))
+
+
 def decode_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic payload decoded with the fixed event schema; unreadable payloads keep their row."""
     records = topic_records(spark, data_dir).select("partition", "offset", "value")
@@ -128,3 +133,16 @@ SELECT "partition", "offset", key, first_offset FROM (
   FROM topic_records
 ) WHERE "offset" > first_offset
 """
+FEED_HEALTH_BY_HOUR_SQL = VALIDATED_CTE.replace('SELECT "partition"', 'SELECT topic, "partition"', 1) + """
+, placed AS (
+  SELECT *, max("timestamp") OVER earlier AS latest, max("offset") OVER earlier AS previous FROM routed
+  WINDOW earlier AS (PARTITION BY topic, "partition" ORDER BY "offset" RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), lagged AS (
+  SELECT *, greatest(coalesce(epoch_us(latest) - epoch_us("timestamp"), 0), 0) AS lag FROM placed
+)
+SELECT topic, "partition", date_trunc('hour', "timestamp") AS hour, count(*) AS records,
+  count(*) FILTER (origin_text IS NULL OR destination_text IS NULL) AS invalid_records,
+  count(*) FILTER (lag > 0) AS late_records, max(lag) / 1000000 AS max_lag_s,
+  sum(coalesce("offset" - previous - 1, 0))::BIGINT AS missing_offsets
+FROM lagged GROUP BY ALL
+"""

@@ -15,8 +15,8 @@ from contrail.plans.live import topic_records
 from contrail.plans.sql import HISTORY_CTE, LIVE_TOTALS_CTE, bulk_lookup, object_or_null, text_fields
 from contrail.session import run_folder
 from contrail.sources.topics import TopicFolder, read_topic
-from contrail.streaming.changelog import read_changelog, run_to_end
-from contrail.streaming.jobs import serving_totals_job
+from contrail.streaming.changelog import run_to_end
+from contrail.streaming.jobs import serving_totals, serving_totals_job
 
 # Live records at or after this instant are counted by the speed layer; the
 # batch layer covers the history before it.
@@ -31,11 +31,6 @@ def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "route_requests"))
 
 
-def live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = read_topic(spark, count_topic(data_dir)).select("value")
-    return serving.latest_counts(serving.parse_count_messages(messages))
-
-
 def published_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, the latest total on the count topic beside a recount of the event topic.
 
@@ -47,20 +42,21 @@ def published_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current all-time total per route, kept by a stream over the count topic.
-
-    The stream runs until it has consumed the topic; the serving table is the
-    fold of what it wrote.
-    """
+    """The serving table of current all-time totals per route, once a stream has consumed the count topic."""
     base = run_folder(spark, "serving-totals")
-    run_to_end(serving_totals_job(spark, count_topic(data_dir), f"{base}/checkpoint", f"{base}/changelog", {"availableNow": True}))
-    log = read_changelog(spark, f"{base}/changelog", "origin string, destination string, flight_count bigint")
-    return serving.latest_from_changelog(log, ["origin", "destination"])
+    run_to_end(serving_totals_job(spark, count_topic(data_dir), f"{base}/checkpoint", f"{base}/table", {"availableNow": True}))
+    return serving_totals(spark, f"{base}/table")
 
 
 def route_lookup_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged route request answered from the live totals."""
-    return serving.lookup_route_counts_bulk(live_totals(spark, data_dir), route_requests(spark, data_dir))
+    """Every logged route request answered from the serving table."""
+    return serving.lookup_route_counts_bulk(serving_latest_counts(spark, data_dir), route_requests(spark, data_dir))
+
+
+def route_count_drift(spark: SparkSession, data_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+    """Per route, landed lines beside topic records of the same record times, those before ``cutover``."""
+    landed = spark.read.parquet(table_path(data_dir, "landed_events")).where(F.col("record_time") < F.lit(cutover))
+    return quality.route_count_drift(landed, topic_records(spark, data_dir).where(F.col("timestamp") < F.lit(cutover)))
 
 
 def speed_route_counts(records: DataFrame, cutover: datetime) -> DataFrame:
@@ -121,3 +117,18 @@ SELECT CASE WHEN l.flight_count IS NULL THEN r.origin ELSE l.origin END AS origi
 FROM live l FULL JOIN recount r
   ON l.origin IS NOT DISTINCT FROM r.origin AND l.destination IS NOT DISTINCT FROM r.destination
 """
+ROUTE_COUNT_DRIFT_SQL = f"""
+WITH texts AS (
+  SELECT value AS v, 1 AS batch, 0 AS live FROM landed_events
+  WHERE record_time < TIMESTAMPTZ '2026-03-16 00:00:00+00' AND NOT regexp_full_match(value, '\\s*')
+  UNION ALL
+  SELECT decode(value), 0, 1 FROM topic_records WHERE "timestamp" < TIMESTAMPTZ '2026-03-16 00:00:00+00'
+), objects AS (
+  SELECT batch, live, {object_or_null('v')} AS j FROM texts
+), records AS (
+  SELECT batch, live, {text_fields('j')} FROM objects
+)
+SELECT origin, destination, sum(batch)::BIGINT AS batch_count, sum(live)::BIGINT AS live_count,
+  (sum(live) - sum(batch))::BIGINT AS drift
+FROM records GROUP BY ALL
+"""

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import serving
-from contrail.plans.history import batch_views_job, read_view_folders
+from contrail.plans.history import avg_delay_by_airline, batch_views_job, read_view_folders
 from contrail.plans.live import event_topic
-from contrail.plans.sql import TOPIC_CTE, VALIDATED_CTE, batch_views_sql
+from contrail.plans.sql import HISTORY_CTE, TOPIC_CTE, VALIDATED_CTE, batch_views_sql
 from contrail.session import run_folder
+from contrail.sinks.files import sink_parquet
 from contrail.sources.history import read_json_lines_files
 from contrail.sources.topics import TopicFolder
 from contrail.streaming.archive import read_offset_archive, start_offset_archive, start_raw_archive
 from contrail.streaming.changelog import read_changelog, read_state_snapshot, run_to_end, start_changelog
 from contrail.streaming.counters import stream_route_counts
-from contrail.streaming.jobs import validated_route_count_job
+from contrail.streaming.jobs import live_delay_job, status_board, status_board_job, validated_route_count_job
 from contrail.streaming.windowed import stream_windowed_route_counts
 
 CATCH_UP = {"availableNow": True}
@@ -57,6 +58,24 @@ def route_count_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_state_snapshot(spark, checkpoint).select("origin", "destination", "flight_count")
 
 
+def flight_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departures board after a stream has consumed the event topic."""
+    base = run_folder(spark, "status-board")
+    run_to_end(status_board_job(spark, event_topic(data_dir), f"{base}/checkpoint", f"{base}/table", CATCH_UP))
+    return status_board(spark, f"{base}/table")
+
+
+def live_delay_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live departure's delay beside its airline's average delay in the batch view."""
+    base = run_folder(spark, "live-delays")
+    # Stored, so that micro-batches don't work the averages out anew.
+    sink_parquet(avg_delay_by_airline(spark, data_dir), f"{base}/usual")
+    usual = spark.read.parquet(f"{base}/usual")
+    run_to_end(live_delay_job(spark, event_topic(data_dir), usual, f"{base}/delays", f"{base}/checkpoint", CATCH_UP))
+    schema = "partition int, offset bigint, flight_id string, airline string, delay_min double, usual_delay_min double"
+    return spark.read.schema(schema).parquet(f"{base}/delays")
+
+
 def raw_archive(spark: SparkSession, data_dir: str) -> str:
     """Archive every event payload as text lines; returns the archive folder."""
     base = run_folder(spark, "raw-archive")
@@ -130,3 +149,18 @@ FROM events WHERE scheduled_departure IS NOT NULL GROUP BY ALL
 ARCHIVE_BATCH_VIEWS_SQL = TOPIC_CTE + ", archived AS (SELECT * FROM events WHERE v IS NOT NULL)" + batch_views_sql(
     "archived"
 )
+FLIGHT_STATUS_BOARD_SQL = TOPIC_CTE + """
+SELECT flight_id, airline, origin, destination, scheduled_departure, actual_departure, status, "timestamp" AS updated_at
+FROM events WHERE flight_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+LIVE_DELAY_AGAINST_HISTORY_SQL = (
+    TOPIC_CTE
+    + ", usual AS ("
+    + HISTORY_CTE
+    + """
+SELECT airline, sum(delay_s) / count(delay_s) / 60 AS usual_delay_min FROM events GROUP BY airline)
+SELECT e."partition", e."offset", e.flight_id, e.airline, e.delay_min, u.usual_delay_min
+FROM events e LEFT JOIN usual u ON e.airline IS NOT DISTINCT FROM u.airline WHERE e.delay_min IS NOT NULL
+"""
+)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.functions.json import route_counts_to_json
-from contrail.operators import serving
+from contrail.operators import board, serving, views
 from contrail.sinks.topics import publish_stream
 from contrail.sources.topics import stream_topic_latest, stream_topic_replay
 from contrail.streaming.changelog import start_changelog, start_console
 from contrail.streaming.counters import count_lines, stream_route_counts, stream_valid_route_counts
+from contrail.streaming.tables import read_current_table, start_current_table
+
+TOTALS_SCHEMA = "origin string, destination string, flight_count bigint"
 
 
 def route_count_stream_job(
@@ -76,17 +79,43 @@ def serving_totals_job(
     spark: SparkSession,
     counts_topic,
     checkpoint: str,
-    changelog: str,
+    table: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep the serving table current as count messages arrive.
+    """Keep the serving table in folder ``table`` current as count messages arrive.
 
     Each route's current total is the greatest total published for it, so a
-    redelivered old message changes nothing. State is one row per route; each
-    micro-batch writes the routes whose total rose to ``changelog``, which
-    :func:`contrail.operators.serving.latest_from_changelog` folds into the
-    table that lookups read.
+    redelivered old message changes nothing. Lookups read the table with
+    :func:`serving_totals`.
     """
     messages = counts_topic.read_stream(spark, "earliest", checkpoint).select("value")
-    totals = serving.latest_counts(serving.parse_count_messages(messages))
-    return start_changelog(totals, changelog, checkpoint, trigger)
+    totals = serving.parse_count_messages(messages)
+    return start_current_table(totals, serving.latest_counts, table, checkpoint, TOTALS_SCHEMA, trigger)
+
+
+def serving_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The current total of every route, from the table that :func:`serving_totals_job` keeps."""
+    return read_current_table(spark, serving.latest_counts, table, TOTALS_SCHEMA)
+
+
+def status_board_job(spark: SparkSession, source, checkpoint: str, table: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the newest state of every flight id in folder ``table`` as events arrive."""
+    states = board.flight_states(source.read_stream(spark, "earliest", checkpoint))
+    return start_current_table(states, board.newest_states, table, checkpoint, board.STATE_SCHEMA, trigger)
+
+
+def status_board(spark: SparkSession, table: str) -> DataFrame:
+    """The board that :func:`status_board_job` keeps, one row per flight id."""
+    states = read_current_table(spark, board.newest_states, table, board.STATE_SCHEMA)
+    return states.select(*board.BOARD_COLUMNS)
+
+
+def live_delay_job(
+    spark: SparkSession, source, usual: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append every live departure's delay, beside its airline's average in ``usual``, to Parquet files in ``path``."""
+    delays = views.delays_against_usual(source.read_stream(spark, "earliest", checkpoint), usual)
+    writer = delays.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

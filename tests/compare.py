@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-RAW_TABLES = ("history_lines", "topic_records", "route_requests", "route_count_messages")
+RAW_TABLES = ("history_lines", "topic_records", "route_requests", "route_count_messages", "landed_events")
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 

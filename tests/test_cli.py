@@ -4,11 +4,15 @@ import argparse
 import os
 
 from builders import make_lines, make_records
+from pyspark.sql import functions as F
+
 from contrail.__main__ import _topic, main
 from contrail.operators import events as ev
 from contrail.operators import views
 from contrail.plans.history import read_view_folders
 from contrail.sources.topics import KafkaTopic
+from contrail.streaming.archive import read_offset_archive
+from contrail.streaming.jobs import serving_totals
 from fixtures import GOLDEN_EVENTS
 
 
@@ -43,3 +47,31 @@ def test_only_the_source_topic_gets_read_options():
     sink = _topic(args, None, "route-counts")
     assert source == KafkaTopic("broker:9092", "flight-events", {"minPartitions": "8"})
     assert sink == KafkaTopic("broker:9092", "route-counts", {})
+
+
+def test_counts_are_published_and_served(spark, scratch_dir):
+    # Made-up events.
+    make_records(spark, ['{"origin":"A","destination":"B"}'] * 3 + ["{}"]).write.parquet(f"{scratch_dir}/events")
+    run = ["--events-folder", f"{scratch_dir}/events", "--events-topic", "flight-events", "--available-now"]
+    main(["validated-counts", *run, "--counts-folder", f"{scratch_dir}/validated", "--checkpoint", f"{scratch_dir}/c1"])
+    published = spark.read.parquet(f"{scratch_dir}/validated").selectExpr("string(key)", "string(value)").collect()
+    assert [tuple(r) for r in published] == [("A-B", '{"route":"A-B","flight_count":3}')]
+    main(["offset-archive", *run, "--output", f"{scratch_dir}/archive", "--checkpoint", f"{scratch_dir}/c2"])
+    assert read_offset_archive(spark, f"{scratch_dir}/archive").count() == 4
+
+
+def test_the_serving_table_survives_restarts_and_old_totals(spark, scratch_dir):
+    def serve(*totals):
+        # Made-up count messages.
+        values = [f'{{"origin":"A","destination":"{to}","flight_count":{n}}}' for to, n in totals]
+        records = make_records(spark, values).withColumn("topic", F.lit("flight-route-counts"))
+        records.write.mode("append").parquet(f"{scratch_dir}/counts")
+        args = ["--counts-folder", f"{scratch_dir}/counts", "--output", f"{scratch_dir}/table", "--checkpoint", f"{scratch_dir}/c"]
+        main(["serving-table", *args, "--available-now"])
+        return sorted(tuple(r) for r in serving_totals(spark, f"{scratch_dir}/table").collect())
+
+    assert serve(("B", 2), ("C", 1)) == [("A", "B", 2), ("A", "C", 1)]
+    assert serve(("B", 5)) == [("A", "B", 5), ("A", "C", 1)]
+    assert serve(("B", 2), ("D", 1)) == [("A", "B", 5), ("A", "C", 1), ("A", "D", 1)]
+    # Two copies of one row per route, however many batches came.
+    assert spark.read.parquet(f"{scratch_dir}/table").count() == 2 + 3

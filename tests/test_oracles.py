@@ -50,6 +50,11 @@ CASES = [
     ("archive_batch_views", streams.archive_batch_views, streams.ARCHIVE_BATCH_VIEWS_SQL),
     ("redelivered_topic_records", live.redelivered_topic_records, live.REDELIVERED_TOPIC_RECORDS_SQL),
     ("repeated_history_lines", history.repeated_history_lines, history.REPEATED_HISTORY_LINES_SQL),
+    ("delay_percentiles_by_route", history.delay_percentiles_by_route, history.DELAY_PERCENTILES_BY_ROUTE_SQL),
+    ("feed_health_by_hour", live.feed_health_by_hour, live.FEED_HEALTH_BY_HOUR_SQL),
+    ("route_count_drift", serving.route_count_drift, serving.ROUTE_COUNT_DRIFT_SQL),
+    ("flight_status_board", streams.flight_status_board, streams.FLIGHT_STATUS_BOARD_SQL),
+    ("live_delay_against_history", streams.live_delay_against_history, streams.LIVE_DELAY_AGAINST_HISTORY_SQL),
     ("published_count_drift", serving.published_count_drift, serving.PUBLISHED_COUNT_DRIFT_SQL),
 ]
 
