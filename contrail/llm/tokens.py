@@ -97,12 +97,14 @@ class WordEncoder:
             found += ids
         return found
 
+    def make_room(self) -> None:
+        """Start anew once there are too many words. Codes given out before mean nothing afterwards."""
+        if len(self.codes) > CACHED_WORDS:
+            self.clear()
+
     def lookup(self, words: list[str]) -> np.ndarray:
         """A code for each of the distinct ``words``; the ids of code ``c`` lie at ``ends[c]:ends[c + 1]``."""
         codes = self.codes
-        if len(codes) > CACHED_WORDS:
-            self.clear()
-            codes = self.codes
         out = np.empty(len(words), dtype=np.int64)
         for i, word in enumerate(words):
             code = codes.get(word)
@@ -140,6 +142,7 @@ class EncodedTexts:
     """Tokens of the texts of one slice: a code for each part, and where each text's parts begin."""
 
     def __init__(self, encoder: WordEncoder, texts: pa.Array):
+        encoder.make_room()  # only here: the codes of a slice must all belong to one table
         parts, self.bounds = _split(texts)
         encoded = parts.dictionary_encode()
         begins = np.zeros(len(parts), dtype=bool)

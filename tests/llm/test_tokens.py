@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from contrail.llm import tokens
 from contrail.llm.packing import first_fit_decreasing, pack_documents
 from contrail.llm.token_counts import token_counts
 from contrail.llm.tokens import encoded_texts, tokenizer_path
@@ -24,6 +25,16 @@ def test_ids_equal_the_library_s(name):
     assert found == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_ids_stay_right_when_the_cache_is_full(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 20)
+    monkeypatch.setattr(tokens, "SLICE_BYTES", 400)
+    path = tokenizer_path("word_bpe_49k.json")
+    texts = [f"plain{i} text{i} and  double{i}  spaces{i}" if i % 3 else f"only{i} single{i} spaces{i}" for i in range(90)]
+    library = Tokenizer.from_file(path)
+    found = [e.text_ids(i).tolist() for _, e in encoded_texts(path, pa.array(texts)) for i in range(len(e.bounds) - 1)]
+    assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_counts_keep_every_row(spark):
     docs = spark.createDataFrame([(1, "to be"), (1, "to be"), (None, None), (2, "é")], "doc_id long, text string")
     rows = [tuple(r) for r in token_counts(docs, tokenizer_path("byte_bpe_50k.json")).collect()]
