@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 # Labelled rows used for fitting, at most, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 MAX_TERMS = 5_000
-STEM_LENGTHS = (4, 5, 6)
-# A term must be in this share of the toxic training texts, and in so many of them.
-LEAST_SHARE, LEAST_TEXTS = 0.05, 5
-LEAST_PRECISION = 0.9
+STEM_LENGTHS = range(4, 11)
+# A term must be in so many toxic training texts, whatever their number: a share
+# of them all would leave out the terms of less common languages.
+LEAST_TEXTS = 5
+# Nor may chance easily give a term only toxic texts: that takes more of them where many texts are toxic.
+MOST_CHANCE = 1e-4
+LEAST_PRECISION = 0.9  # share of toxic texts among those with the term
 FUZZY_LENGTH = 6  # letters of a word that may have one wrong
 CACHED_WORDS = 1_000_000
 
@@ -191,11 +194,12 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
     )
     # Bounded by training_rows.
     training = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "toxic").cache()
-    toxic_texts = training.where("toxic = 1").count()
+    toxic_share = training.agg(F.avg("toxic")).first()[0] or 0.0
+    least = max(LEAST_TEXTS, math.log(MOST_CHANCE) / math.log(toxic_share)) if 0 < toxic_share < 1 else math.inf
     counts = training.mapInArrow(_term_counts, "term string, stem boolean, toxic long, clean long").groupBy("term", "stem")
     terms = (
         counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= max(LEAST_TEXTS, LEAST_SHARE * toxic_texts)) & (F.col("toxic") >= LEAST_PRECISION * (F.col("toxic") + F.col("clean"))))
+        .where((F.col("toxic") >= least) & (F.col("toxic") >= LEAST_PRECISION * (F.col("toxic") + F.col("clean"))))
         .orderBy(F.desc("toxic"), "term", "stem")
         .limit(MAX_TERMS)
         .collect()
