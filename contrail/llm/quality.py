@@ -22,15 +22,24 @@ COMMON_WORDS = {
     "es": "de la que el en y los se del las un por con una su para es al lo como más no o".split(),
 }
 
-# Character classes by their members. Symbols make another class, and all other characters, most of them letters, the last.
+# Character classes by their members. Symbols make another class, and all characters of no class, the small Latin letters, the last.
 CHARACTER_CLASSES = {"space": " ", "line": "\n", "stop": ".,"}
+# Classes too large to list, as patterns for what is left without a-z and spaces.
+_LATIN = r"\x{0}-\x{36F}\x{1E00}-\x{1EFF}"
+CHARACTER_PATTERNS = {
+    "capital": rf"[\p{{Lu}}&&[{_LATIN}]]",
+    "digit": r"\p{N}",
+    "other script": rf"[\p{{L}}\p{{M}}&&[^{_LATIN}]]",
+    "punctuation": rf"[^\p{{L}}\p{{M}}\p{{N}} \n.,{SYMBOLS.replace('&', chr(92) + '&')}]",
+}
 
-# A text with fewer words fails; one with fewer common words has too few for that histogram.
+# A text with fewer words fails.
 LEAST_WORDS = 50
-LEAST_COMMON = 10
-# The greatest Jensen-Shannon distance (0 to 1) from the language's own histogram.
-MOST_CHARACTER_DISTANCE = 0.15
-MOST_WORD_DISTANCE = 0.6
+# The greatest Jensen-Shannon distance (0 to 1) from the language's own histogram of characters.
+MOST_CHARACTER_DISTANCE = 0.25
+# The greatest distance from the language's common words, as a share of the distance that a text without
+# any has. Chance moves the shares of a short text more, by one over the root of its words.
+MOST_WORD_SHARE, CHANCE_SHARE, MOST_SHARE = 0.6, 3.0, 0.98
 
 
 def _count_of(text: Column, characters: str) -> Column:
@@ -97,6 +106,8 @@ def with_histograms(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     counts = [_count_of(text, members).cast("double") for members in CHARACTER_CLASSES.values()] + [F.col("n_symbols").cast("double")]
+    docs = docs.withColumn("rest", F.regexp_replace(text, "[a-z ]+", ""))
+    counts += [(F.length("rest") - F.length(F.regexp_replace("rest", f"{pattern}+", ""))).cast("double") for pattern in CHARACTER_PATTERNS.values()]
     docs = docs.withColumn("classes", F.array(*counts))
     other = F.length(text) - F.aggregate("classes", F.lit(0.0), lambda total, n: total + n)
     found = common = F.lit(None)
@@ -105,10 +116,8 @@ def with_histograms(docs: DataFrame) -> DataFrame:
         common = F.when(F.col("lang") == lang, F.array(*map(F.lit, names))).otherwise(common)
     docs = docs.withColumn("characters", F.concat("classes", F.array(other))).withColumn("found", found).withColumn("names", common)
     each = F.transform("names", lambda name: F.size(F.filter("found", lambda w: w == name)).cast("double"))
-    docs = docs.withColumn("n_common", F.size("found")).withColumn(
-        "common", F.concat(each, F.array((F.size("words") - F.size("found")).cast("double")))
-    )
-    return docs.drop("classes", "found", "names")
+    docs = docs.withColumn("common", F.concat(each, F.array((F.size("words") - F.size("found")).cast("double"))))
+    return docs.drop("rest", "classes", "found", "names")
 
 
 def jensen_shannon(left: Column, right: Column) -> Column:
@@ -132,15 +141,15 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id``, ``text`` and ``lang``; other columns are ignored.
     ``base_failed`` marks a text with fewer than ``LEAST_WORDS`` words or with
     over half of them in repeated windows. The others make up the reference
-    histograms of their language, and are kept when their own are near: the
-    characters always, the common words if there are ``LEAST_COMMON`` of them. A
+    histograms of their language, and are kept when their own are near, of
+    characters and of common words; a long text without common words is not. A
     text of a language without a list of common words is kept by the base
     rules alone. A null text has no words. Repeated rows are judged each for
     itself; an empty table gives an empty result.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = with_histograms(measured(docs.select("doc_id", "text", "lang"))).select(
-        "doc_id", "lang", *counts, "n_common", _shares(F.col("characters")).alias("characters"), _shares(F.col("common")).alias("common")
+        "doc_id", "lang", *counts, _shares(F.col("characters")).alias("characters"), _shares(F.col("common")).alias("common")
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = stored(judged.withColumn("base_failed", failed), "measures")
@@ -152,12 +161,15 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     usual = (
         judged.where(~F.col("base_failed") & F.col("lang").isin(list(COMMON_WORDS)))
         .groupBy("lang")
-        .agg(mean("characters", len(CHARACTER_CLASSES) + 2), mean("common", words))
+        .agg(mean("characters", len(CHARACTER_CLASSES) + len(CHARACTER_PATTERNS) + 2), mean("common", words))
     )
+    without = F.array(*[F.lit(0.0)] * (words - 1), F.lit(1.0))
+    usual = usual.withColumn("without_common", jensen_shannon(without, F.col("usual_common")))
     # One row for each language in COMMON_WORDS at most.
     judged = judged.join(F.broadcast(usual), "lang", "left")
     characters = jensen_shannon(F.col("characters"), F.col("usual_characters"))
-    common = F.when(F.col("n_common") >= LEAST_COMMON, jensen_shannon(F.col("common"), F.col("usual_common")))
+    common = jensen_shannon(F.col("common"), F.col("usual_common"))
+    most = F.col("without_common") * F.least(F.lit(MOST_SHARE), MOST_WORD_SHARE + CHANCE_SHARE / F.sqrt("n_words"))
     return judged.withColumn("character_distance", characters).withColumn("word_distance", common).select(
         "doc_id",
         *counts,
@@ -165,7 +177,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         (
             ~F.col("base_failed")
             & (F.coalesce("character_distance", F.lit(0.0)) <= MOST_CHARACTER_DISTANCE)
-            & (F.coalesce("word_distance", F.lit(0.0)) <= MOST_WORD_DISTANCE)
+            & F.coalesce(F.col("word_distance") <= most, F.lit(True))
         ).alias("kept"),
         "character_distance",
         "word_distance",
