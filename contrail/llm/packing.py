@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.storage import stored
-from contrail.llm.tokens import encoded_texts
+from contrail.llm.tokens import encoded_texts, word_table
 
 # Pieces packed together: enough for little padding, few enough for one task.
 GROUP_PIECES = 20_000
@@ -30,22 +30,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, ke
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_ids = batch.column(0).to_pylist()
-            for first, encoded in encoded_texts(tokenizer, batch.column(1)):
-                rows: list[tuple] = []
-                for row in range(len(encoded.bounds) - 1):
-                    ids = np.append(encoded.text_ids(row).astype("<u4"), np.uint32(end_id)).astype("<u4")
-                    for start in range(0, len(ids), capacity):
-                        piece = ids[start : start + capacity]
-                        rows.append(
-                            (doc_ids[first + row], start, len(piece), zlib.crc32(piece.tobytes()), len(ids), piece if keep_ids else None)
-                        )
-                columns = list(zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in columns[:5]] + [pa.array(columns[5], pa.list_(pa.int32()))],
-                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"],
-                )
+        for batch, encoded in encoded_texts(word_table(tokenizer), batches):
+            rows: list[tuple] = []
+            for row, doc_id in enumerate(batch.column(0).to_pylist()):
+                ids = np.append(encoded.text_ids(row), end_id).astype("<u4")
+                for start in range(0, len(ids), capacity):
+                    piece = ids[start : start + capacity]
+                    rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), piece if keep_ids else None))
+            columns = list(zip(*rows))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int64()) for c in columns[:5]] + [pa.array(columns[5], pa.list_(pa.int32()))],
+                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"],
+            )
 
     columns = F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
     return docs.select(*columns).mapInArrow(cut, PIECE_SCHEMA)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import toxicity
+from contrail.llm.bpe import encoding_digests
 from contrail.llm.chat import formatted_conversations, parsed_conversations
 from contrail.llm.decontamination import benchmark_leaks
 from contrail.llm.html import page_texts
@@ -39,6 +40,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
 
 
+def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text they decode to."""
+    return encoding_digests(_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, line and symbol counts, and whether the quality rules keep it."""
     return quality_verdicts(_table(spark, data_dir, "documents"))

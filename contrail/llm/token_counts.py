@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.tokens import encoded_texts
+from contrail.llm.tokens import encoded_texts, word_table
 
 
 def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -25,14 +24,11 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).cast(pa.int64())
-            for row, encoded in encoded_texts(tokenizer, batch.column(1)):
-                counts = pa.array(encoded.counts())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(counts)), sizes.slice(row, len(counts)), counts],
-                    names=["doc_id", "n_bytes", "n_tokens"],
-                )
-
-    columns = F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
+        for rows, encoded in encoded_texts(word_table(tokenizer), batches):
+            counts = pa.array(encoded.counts())
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(2), counts], names=["doc_id", "n_bytes", "n_tokens"])
+
+    text = F.col("text").cast("string")
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+    columns = F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), size.alias("n_bytes")
     return docs.select(*columns).mapInArrow(counted, "doc_id long, n_bytes long, n_tokens long")

@@ -1,9 +1,9 @@
-"""Token counts and token ids of whole texts, encoded a distinct word at a time.
+"""Token counts and token ids of whole texts, encoded in batches of distinct words.
 
 A byte-pair tokenizer never merges across the start of a white-space run, so a
 text may be cut there and its tokens are those of the parts, in order. Words
-repeat, so each task encodes a word once and looks it up from then on. This
-also bounds the memory a very long text needs.
+repeat, so the new words of a slice are encoded in one batch and looked up from
+then on. This also bounds the memory a very long text needs.
 """
 
 from __future__ import annotations
@@ -12,16 +12,17 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from contrail.llm.words import text_slices
 
-SLICE_BYTES = 4 << 20  # texts encoded together
-CACHED_WORDS = 1_000_000  # distinct words a worker remembers before it starts anew
+SLICE_BYTES = 8 << 20  # texts encoded together
+CACHED_WORDS = 400_000  # distinct words a task remembers before it starts anew
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -29,73 +30,25 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-# A word of Latin letters, maybe after a space and before a full stop or comma.
-_PLAIN = re.compile("( ?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u0101]+)([.,]?)")
-
-
-class _Alphabet(dict):
-    """How byte-level tokenizers spell each character."""
-
-    spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-
-    def __missing__(self, code: int) -> str:
-        self[code] = spelled = "".join(piece for piece, _ in self.spell.pre_tokenize_str(chr(code)))
-        return spelled
-
-
-class WordEncoder:
-    """Token ids of words, remembered."""
+class WordTable:
+    """Token ids of words, remembered while a task runs."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.model._resize_cache(0)  # a full cache slows the library down; words are remembered here
-        specials = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(specials) or r"(?!)")
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self.alphabet = _Alphabet()
-        self.folds_case = self._pieces("A") == ["a"]
-        self.keeps_space = len(self._pieces(" a")[0]) == 2
-        # Most words are plain; where the short way gives the library's pieces, it saves its set-up for each word.
-        self.short_way = all(self._plain_pieces(w) == self._pieces(w) for w in ("Ab", " Ab", "\u00c9a,", " \u00dfE.", " a"))
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self.clear()
 
-    def _pieces(self, text: str) -> list[str]:
-        """The library's own normalisation and split."""
-        if self.tokenizer.normalizer is not None:
-            text = self.tokenizer.normalizer.normalize_str(text)
-        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    def _plain_pieces(self, text: str) -> list[str] | None:
-        match = _PLAIN.fullmatch(text)
-        if not match:
-            return None
-        space, letters, stop = match.groups()
-        if self.folds_case:
-            letters = letters.lower()
-        word = (space + letters if self.keeps_space else letters).translate(self.alphabet)
-        return [word, stop] if stop else [word]
-
     def clear(self) -> None:
         self.codes: dict[str, int] = {}
-        self.pieces.clear()
-        self.ids = np.zeros(1 << 16, dtype=np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.ends = [0]
-
-    def encode(self, text: str) -> list[int]:
-        """The library's steps for a text, keeping the model's answer for each piece."""
-        pieces = self._plain_pieces(text) if self.short_way else None
-        if pieces is None:
-            if self.special.search(text):
-                return self.tokenizer.encode(text, add_special_tokens=False).ids
-            pieces = self._pieces(text)
-        found: list[int] = []
-        for piece in pieces:
-            ids = self.pieces.get(piece)
-            if ids is None:
-                ids = self.pieces[piece] = tuple(t.id for t in self.model.tokenize(piece))
-            found += ids
-        return found
+        self.ids = np.zeros(0, dtype=np.int32)
+        self.ends = np.zeros(1, dtype=np.int64)
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words``, one after the other, and how many each has."""
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(e.ids for e in found), np.int32, int(lengths.sum())), lengths
 
     def make_room(self) -> None:
         """Start anew once there are too many words. Codes given out before mean nothing afterwards."""
@@ -103,27 +56,21 @@ class WordEncoder:
             self.clear()
 
     def lookup(self, words: list[str]) -> np.ndarray:
-        """A code for each of the distinct ``words``; the ids of code ``c`` lie at ``ends[c]:ends[c + 1]``."""
+        """A code for each of ``words``; the ids of code ``c`` lie at ``ends[c]:ends[c + 1]``."""
         codes = self.codes
-        out = np.empty(len(words), dtype=np.int64)
-        for i, word in enumerate(words):
-            code = codes.get(word)
-            if code is None:
-                ids = self.encode(word)
-                code = codes[word] = len(self.ends) - 1
-                start = self.ends[-1]
-                if start + len(ids) > len(self.ids):
-                    self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), self.ids.dtype)])
-                self.ids[start : start + len(ids)] = ids
-                self.ends.append(start + len(ids))
-            out[i] = code
-        return out
+        new = [word for word in dict.fromkeys(words) if word not in codes]
+        if new:
+            ids, lengths = self.encode_words(new)
+            codes.update(zip(new, range(len(codes), len(codes) + len(new))))
+            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        return np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    """The worker's encoder for a vocabulary file, kept from task to task."""
-    return WordEncoder(path)
+def word_table(path: str) -> WordTable:
+    """The worker's table for a vocabulary file; its words go when a task ends."""
+    return WordTable(path)
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -141,7 +88,7 @@ _SAFE_PART = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 class EncodedTexts:
     """Tokens of the texts of one slice: a code for each part, and where each text's parts begin."""
 
-    def __init__(self, encoder: WordEncoder, texts: pa.Array):
+    def __init__(self, encoder: WordTable, texts: pa.Array):
         encoder.make_room()  # only here: the codes of a slice must all belong to one table
         parts, self.bounds = _split(texts)
         encoded = parts.dictionary_encode()
@@ -159,20 +106,24 @@ class EncodedTexts:
         table[inner] = codes[: len(inner)]
         self.codes = table[index]
         self.codes[begins] = codes[len(inner) :][first_index]
-        for row in np.flatnonzero(pc.match_substring_regex(texts, _SPACE_RUN).to_numpy(zero_copy_only=False)):
-            self._replace(encoder, int(row), texts[int(row)].as_py())
-        self.ends = np.asarray(encoder.ends)
+        spaced = np.flatnonzero(pc.match_substring_regex(texts, _SPACE_RUN).to_numpy(zero_copy_only=False))
+        if len(spaced):
+            self._replace(encoder, spaced, texts.take(pa.array(spaced)).to_pylist())
+        self.ends = encoder.ends
         self.lengths = self.ends[self.codes + 1] - self.ends[self.codes]
         self.ids = encoder.ids
 
-    def _replace(self, encoder: WordEncoder, row: int, text: str) -> None:
-        """Encode anew a text with runs of white space, cut only where a run begins."""
-        raw = encoder.lookup(list(dict.fromkeys(parts := _SAFE_PART.findall(text))))
-        known = dict(zip(dict.fromkeys(parts), raw))
-        own = np.array([known[p] for p in parts], dtype=np.int64)
-        start, stop = self.bounds[row], self.bounds[row + 1]
-        self.codes = np.concatenate([self.codes[:start], own, self.codes[stop:]])
-        self.bounds[row + 1 :] += len(own) - (stop - start)
+    def _replace(self, encoder: WordTable, rows: np.ndarray, texts: list[str]) -> None:
+        """Encode anew texts with runs of white space, cut only where a run begins."""
+        parts = [_SAFE_PART.findall(text) for text in texts]
+        own = np.split(encoder.lookup(list(chain.from_iterable(parts))), np.cumsum([len(p) for p in parts])[:-1])
+        pieces, done = [], 0
+        counts = np.diff(self.bounds)
+        for row, codes in zip(rows.tolist(), own):
+            pieces += [self.codes[done : self.bounds[row]], codes]
+            done, counts[row] = self.bounds[row + 1], len(codes)
+        self.codes = np.concatenate([*pieces, self.codes[done:]])
+        self.bounds = np.concatenate([[0], np.cumsum(counts)])
 
     def counts(self) -> np.ndarray:
         """Tokens of each text."""
@@ -187,10 +138,18 @@ class EncodedTexts:
         return self.ids[at]
 
 
-def encoded_texts(path: str, texts: pa.Array) -> Iterator[tuple[int, EncodedTexts]]:
-    """(first row, tokens) of runs of texts of about ``SLICE_BYTES``; null counts as empty."""
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    for row, _, offsets in text_slices(texts, SLICE_BYTES):
-        yield row, EncodedTexts(word_encoder(path), texts.slice(row, len(offsets) - 1))
+def encoded_texts(
+    encoder: WordTable, batches: Iterator[pa.RecordBatch], slice_bytes: int | None = None
+) -> Iterator[tuple[pa.RecordBatch, EncodedTexts]]:
+    """Rows whose texts have about ``slice_bytes`` together, and the tokens of their second column.
+
+    A null text counts as empty. What the encoder remembers is freed at the end.
+    """
+    try:
+        for batch in batches:
+            texts = pc.fill_null(batch.column(1), "").cast(pa.large_string())
+            for row, _, offsets in text_slices(texts, slice_bytes or SLICE_BYTES):
+                size = len(offsets) - 1
+                yield batch.slice(row, size), EncodedTexts(encoder, texts.slice(row, size))
+    finally:
+        encoder.clear()
