@@ -17,6 +17,7 @@ from contrail.llm.repeated_passages import repeated_passages
 from contrail.llm.token_counts import token_counts
 from contrail.llm.tokens import tokenizer_path
 from contrail.llm.warc import archived_pages, read_archives, write_archives
+from contrail.llm.whitening import complete_vectors, fit_whitening, identity_error, whitened_vectors
 from contrail.session import run_folder
 
 
@@ -69,6 +70,44 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+COMPONENT_SCHEMA = (
+    "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+)
+
+
+def whitened_components(embeddings: DataFrame, components: int = 16) -> DataFrame:
+    """The first whitened components of every complete vector, one a row, beside figures of the whole fit.
+
+    ``embeddings`` has ``vec_id`` and ``embedding``, of whole numbers. ``n`` counts
+    the distinct vectors. ``deviation`` is the squared distance from their mean,
+    times n squared; it is exact, and null where it is too large for a long.
+    ``explained`` is the component's share of the variance, and
+    ``identity_error`` tells how far the whitened covariance is from the
+    identity. Without a complete vector, or any variance, there are no rows.
+    """
+    vectors = complete_vectors(embeddings)
+    model, distinct = fit_whitening(vectors)
+    if model is None or not len(model.variances):
+        return embeddings.sparkSession.createDataFrame([], COMPONENT_SCHEMA)
+    n = F.lit(model.count).cast("long")
+    sums = F.array(*[F.lit(model.count * int(o) + int(s)).cast("long") for o, s in zip(model.origin, model.sums)])
+    differences = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x.cast("long")), s))
+    deviation = F.aggregate(differences, F.lit(0).cast("long"), lambda total, y: F.try_add(total, F.try_multiply(y, y)))
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances[:components]])
+    rows = whitened_vectors(vectors, model).select(
+        "vec_id", deviation.alias("deviation"), F.posexplode(F.slice("whitened", 1, components)).alias("place", "whitened")
+    )
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(identity_error(distinct, model, components)).alias("identity_error"),
+    )
+
+
 def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every web page, read the archives back and describe each record found."""
     path = run_folder(spark, "page-archives")
