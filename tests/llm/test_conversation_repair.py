@@ -69,7 +69,7 @@ def test_repairs_of_whole_conversations(spark):
         (2, 0, "user", "So", "x"), (2, 0, "user", "So", "x"), (2, 1, "tool", "Yes. \n", "x"), (2, 2, "user", None, "x"),
         (3, None, "assistant", "Late.", "x"), (3, 5, "assistant", "Late.", "x"),
         (None, 1, None, "No role.", "x"),
-    ]
+    ]
     turns = spark.createDataFrame(rows, SCHEMA)
     found = {r.conv_id: r.asDict() for r in repair_reports(turns).collect()}
 
@@ -86,7 +86,7 @@ def test_repairs_of_whole_conversations(spark):
     edits = repaired_turns(turns).where("conv_id = 2").orderBy("place").collect()
     assert [(e.edit, e.fault, e.role, e.text) for e in edits] == [
         ("K", "truncated", "user", "So"), ("D", "duplicate", None, None), ("R", None, "assistant", "Yes. \n"), ("D", "blank", None, None)
-    ]
+    ]
     assert repair_reports(turns.limit(0)).count() == 0
 
 
