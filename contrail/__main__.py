@@ -26,6 +26,7 @@ from pyspark.sql import SparkSession
 from contrail.schema import EVENTS_TOPIC, ROUTE_COUNTS_TOPIC
 from contrail.sources.history import read_json_lines_files, read_line_table
 from contrail.sources.topics import KafkaTopic, TopicFolder
+from contrail.streaming.archive import read_raw_archive
 
 
 def _topic(args, folder: str | None, name: str, source: bool = False):
@@ -48,12 +49,17 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="job", required=True)
 
     views = sub.add_parser("batch-views", help="recompute the three batch views")
-    views.add_argument("--input", required=True, help="JSON Lines files (folder or glob), or a Parquet line table")
-    views.add_argument("--input-format", choices=["json", "lines"], default="json")
+    views.add_argument("--input", required=True, help="JSON Lines files (folder or glob), an archive of raw payloads, or a Parquet line table")
+    views.add_argument("--input-format", choices=["json", "archive", "lines"], default="json")
     views.add_argument("--target", choices=["files", "tables"], default="files")
     views.add_argument("--output", help="folder for the view folders (target files)")
     views.add_argument("--table-format", default="delta", help="table format (target tables)")
 
+    current = sub.add_parser("batch-views-update", help="bring the three view folders up to date with new, changed and removed files")
+    current.add_argument("--input", required=True, help="folder of JSON Lines files")
+    current.add_argument("--sums", required=True, help="folder that keeps partial sums of every file")
+    current.add_argument("--output", required=True, help="folder for the view folders")
+
     with_output = ("windowed-counts", "serving-table", "status-board", "archive", "offset-archive")
     for name in ("route-counts", "validated-counts", *with_output):
         job = sub.add_parser(name)
@@ -82,10 +88,17 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "batch-views":
         from contrail.plans.history import batch_views_job
 
-        lines = read_json_lines_files(spark, args.input) if args.input_format == "json" else read_line_table(spark, args.input)
+        readers = {"json": read_json_lines_files, "archive": read_raw_archive, "lines": read_line_table}
+        lines = readers[args.input_format](spark, args.input)
         batch_views_job(spark, lines, args.target, args.output, args.table_format)
         return
 
+    if args.job == "batch-views-update":
+        from contrail.plans.history import incremental_batch_views_job
+
+        print(f"files read: {incremental_batch_views_job(spark, args.input, args.sums, args.output)}")
+        return
+
     if args.job == "serving-table":
         from contrail.streaming.jobs import serving_totals_job
 

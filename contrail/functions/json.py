@@ -11,8 +11,9 @@ Two parsing policies coexist on purpose:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
@@ -25,6 +26,33 @@ PERMISSIVE = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumer
 END_FIELD = "__end"
 
 
+# Parsers render numbers anew (1.50 becomes 1.5). A record with such a value is parsed again, with numbers as marked strings.
+NUMBER_MARK = "\u0001\u0002"
+_RENDERED = r"^(?:[\[{]|-?[0-9.]++(?:E-?[0-9]++)?+$)"
+# From the end of the last match: anything but numbers, whole strings included, then a number that ends as a value does.
+_NEXT_NUMBER = (
+    r'\G([^"\-0-9]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\-0-9]*+)*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,}\]])"
+)
+
+
+def _numbers_marked(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_NUMBER, r'$1"\\u0001\\u0002$2"')
+
+
+def _marks_removed(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return F.when(value.isNotNull(), F.struct(*[_marks_removed(value[f.name], f.dataType).alias(f.name) for f in kind]))
+    inner = F.regexp_replace(value, r'"\\u0001\\u0002([^"]*+)"', "$1")
+    return F.when(value.startswith(NUMBER_MARK), F.substring(value, len(NUMBER_MARK) + 1, 2**31 - 1)).otherwise(inner)
+
+
+def _may_hold_numbers(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return reduce(Column.__or__, [_may_hold_numbers(value[f.name], f.dataType) for f in kind], F.lit(False))
+    return F.coalesce(value.rlike(_RENDERED), F.lit(False))
+
+
 def parse_object_text(
     text: Column,
     fields: Sequence[str],
@@ -34,11 +62,12 @@ def parse_object_text(
     """Parse a JSON object into a struct of text fields.
 
     Strings keep their text; numbers, booleans, objects and arrays keep their
-    JSON text; a missing field or JSON null is null. A field named in ``nested``
-    is a struct, and null unless its value is a JSON object. Fields whose names
-    differ only in case share the column of the first, which takes the first
-    value that isn't null. Text that is not one JSON object gives null fields
-    (and, if asked, its full text in ``corrupt_column``).
+    JSON text, numbers digit by digit as they were written; a missing field or
+    JSON null is null. A field named in ``nested`` is a struct, and null unless
+    its value is a JSON object. Fields whose names differ only in case share the
+    column of the first, which takes the first value that isn't null. Text that
+    is not one JSON object gives null fields (and, if asked, its full text in
+    ``corrupt_column``).
     """
     nested = nested or {}
     row = StructType([StructField(name, nested.get(name, StringType())) for name in [*fields, END_FIELD]])
@@ -47,26 +76,37 @@ def parse_object_text(
     places: dict[str, list[int]] = {}
     for i, name in enumerate(fields):
         places.setdefault(name.lower(), []).append(i)
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{END_FIELD}":"end"}}]'))
-
-    def checked(items: Column) -> Column:
-        # Exactly the object and the mark: no other text, and no second object.
-        whole = (F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull() & F.coalesce(F.get(items, F.lit(1))[f"_{len(fields)}"] == "end", F.lit(False))
-        whole = F.coalesce(whole, F.lit(False))
-        found = [
-            F.when(whole, F.coalesce(*[F.get(items, F.lit(0))[f"_{i}"] for i in same])).alias(fields[same[0]])
-            for same in places.values()
-        ]
-        if corrupt_column:
-            found.append(F.when(~whole, text).alias(corrupt_column))
-        return F.struct(*found)
 
-    # The lambda's argument is parsed once, however many fields come of it.
-    return F.get(F.transform(F.array(F.from_json(marked, ArrayType(row), PERMISSIVE).cast(placed)), checked), F.lit(0))
+    def parsed(source: Column, marked: bool) -> Column:
+        def checked(items: Column) -> Column:
+            # Exactly the object and the end mark: no other text, and no second object.
+            whole = (F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull() & F.coalesce(F.get(items, F.lit(1))[f"_{len(fields)}"] == "end", F.lit(False))
+            whole = F.coalesce(whole, F.lit(False))
+            found, numbers = [], F.lit(False)
+            for same in places.values():
+                kind = row[same[0]].dataType
+                value = F.coalesce(*[F.get(items, F.lit(0))[f"_{i}"] for i in same])
+                numbers = numbers | _may_hold_numbers(value, kind)
+                found.append(F.when(whole, _marks_removed(value, kind) if marked else value).alias(fields[same[0]]))
+            if corrupt_column:
+                found.append(F.when(~whole, text).alias(corrupt_column))
+            if marked:
+                return F.struct(*found)
+            return F.when(whole & numbers, parsed(_numbers_marked(text), True)).otherwise(F.struct(*found))
+
+        ended = F.concat(F.lit("["), source, F.lit(f',{{"{END_FIELD}":"end"}}]'))
+        # The lambda's argument is parsed once, however many fields come of it.
+        return F.get(F.transform(F.array(F.from_json(ended, ArrayType(row), PERMISSIVE).cast(placed)), checked), F.lit(0))
+
+    return parsed(text, False)
 
 
 def parse_document(text: Column) -> Column:
-    """A text as a variant if it is one complete JSON value; else null, also with other text behind it."""
+    """A text as a variant if it is one complete JSON value; else null, also with other text behind it.
+
+    Of a repeated key the last value counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
@@ -102,20 +142,23 @@ def parse_event_json(
     return parsed.select(*keep, F.inline(F.array(F.struct(*out))))
 
 
-def json_field_text(doc: Column, field: str) -> Column:
-    """Text of a top-level field of a parsed variant document, without a schema.
+def json_field_text(doc: Column, field: str, text: Column) -> Column:
+    """Text of a top-level field, without a schema; ``doc`` is ``text`` parsed by :func:`parse_document`.
 
-    A string gives its text, a number or boolean its JSON text, a JSON null the
-    word ``null``, an object or array the empty string, and a missing field (or
-    a document that is not an object) SQL null.
+    A string gives its text, a number as it was written, a boolean its JSON
+    text, a JSON null the word ``null``, an object or array the empty string, and
+    a missing field (or a document that is not an object) SQL null.
     """
     node = F.variant_get(doc, f"$.{field}", "variant")
     kind = F.schema_of_variant(node)
+    value = F.try_variant_get(node, "$", "string")
+    written = F.try_variant_get(parse_document(_numbers_marked(text)), f"$.{field}", "string")
     return (
         F.when(node.isNull(), F.lit(None).cast("string"))
         .when(F.is_variant_null(node), F.lit("null"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
-        .otherwise(F.try_variant_get(node, "$", "string"))
+        .when((kind != "STRING") & (kind != "BOOLEAN"), F.replace(written, F.lit(NUMBER_MARK), F.lit("")))
+        .otherwise(value)
     )
 
 

@@ -115,11 +115,11 @@ def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 def with_field_texts(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``origin_text`` and ``destination_text`` read from each payload without a schema."""
-    doc = "__doc"
+    doc, text = "__doc", F.col(value_col).cast("string")
     return (
         records.withColumn(doc, payload_doc(F.col(value_col)))
-        .withColumn("origin_text", json_field_text(F.col(doc), "origin"))
-        .withColumn("destination_text", json_field_text(F.col(doc), "destination"))
+        .withColumn("origin_text", json_field_text(F.col(doc), "origin", text))
+        .withColumn("destination_text", json_field_text(F.col(doc), "destination", text))
         .withColumn("__is_object", is_json_object(F.col(doc)))
         .drop(doc)
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,18 +138,16 @@ def _view_row(view: str, **values: Column) -> Column:
     return F.struct(*fields)
 
 
-def batch_views(events: DataFrame, status: str = "cancelled") -> DataFrame:
-    """All three batch views of typed events in one tagged table.
+def view_sums(events: DataFrame, status: str = "cancelled", within: Sequence[str] = ()) -> DataFrame:
+    """What all three batch views need, in one row per airline and one per route.
 
-    One aggregate over grouping sets ``(airline)`` and ``(origin,
-    destination)`` computes every view, so the input is scanned, parsed and
-    shuffled once, with partial aggregation before the shuffle. Each airline
-    group then yields its ``avg_delay`` row and, if it has cancellations, its
-    ``cancelled`` row; each route group yields its ``routes`` row.
+    One aggregate over grouping sets scans, parses and shuffles the input once,
+    with partial aggregation before the shuffle. Sums of parts add up to the sum
+    of the whole; ``within`` names columns that keep parts apart, such as the file.
     """
-    sec = _delay_seconds()
-    groups = events.groupingSets(
-        [["airline"], ["origin", "destination"]], "airline", "origin", "destination"
+    sec, own = _delay_seconds(), list(within)
+    return events.groupingSets(
+        [[*own, "airline"], [*own, "origin", "destination"]], *own, "airline", "origin", "destination"
     ).agg(
         F.sum(sec).alias("delay_seconds"),
         F.count(sec).alias("delays"),
@@ -155,6 +155,20 @@ def batch_views(events: DataFrame, status: str = "cancelled") -> DataFrame:
         F.count_if(F.col("status") == F.lit(status)).alias("cancelled"),
         F.grouping(F.col("airline")).alias("by_route"),
     )
+
+
+def added_view_sums(sums: DataFrame) -> DataFrame:
+    """The sums of several parts as those of the whole."""
+    numbers = ("delay_seconds", "delays", "flights", "cancelled")
+    return sums.groupBy("by_route", "airline", "origin", "destination").agg(*[F.sum(c).alias(c) for c in numbers])
+
+
+def views_of_sums(sums: DataFrame) -> DataFrame:
+    """The three views in one tagged table.
+
+    Each airline yields its ``avg_delay`` row and, if it has cancellations, its
+    ``cancelled`` row; each route yields its ``routes`` row.
+    """
     airline_rows = F.array(
         _view_row("avg_delay", airline=F.col("airline"), avg_delay_min=_mean_minutes(F.col("delay_seconds"), F.col("delays"))),
         _view_row("cancelled", airline=F.col("airline"), cancelled_flights=F.col("cancelled")),
@@ -162,10 +176,15 @@ def batch_views(events: DataFrame, status: str = "cancelled") -> DataFrame:
     route_rows = F.array(
         _view_row("routes", origin=F.col("origin"), destination=F.col("destination"), flight_count=F.col("flights"))
     )
-    rows = groups.select(F.inline(F.when(F.col("by_route") == 1, route_rows).otherwise(airline_rows)))
+    rows = sums.select(F.inline(F.when(F.col("by_route") == 1, route_rows).otherwise(airline_rows)))
     return rows.where((F.col("view") != "cancelled") | (F.col("cancelled_flights") > 0))
 
 
+def batch_views(events: DataFrame, status: str = "cancelled") -> DataFrame:
+    """All three batch views of typed events in one tagged table."""
+    return views_of_sums(view_sums(events, status))
+
+
 def stack_views(views: dict[str, DataFrame]) -> DataFrame:
     """One table of all views, tagged by ``view``; columns a view lacks are null."""
     types = {

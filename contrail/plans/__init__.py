@@ -5,6 +5,11 @@ tables (``history_lines``, ``topic_records``, ``route_requests``,
 ``route_count_messages``, one Parquet dataset each) and returns a DataFrame.
 """
 
+from datetime import datetime, timezone
+
+# The batch layer answers for what happened before this instant, the speed layer for the rest.
+DEFAULT_CUTOVER = datetime(2026, 3, 16, tzinfo=timezone.utc)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of one raw table inside a data folder."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.files import file_names
 from contrail.functions.json import event_to_json
 from contrail.functions.times import format_rfc3339
 from contrail.operators import events as ev
@@ -134,6 +135,47 @@ def compute_batch_views(events: DataFrame) -> DataFrame:
     return views.batch_views(events).checkpoint(eager=True)
 
 
+# Sums of one file. A file's row without a kind of group tells that it was counted.
+FILE_SUMS_SCHEMA = (
+    "file string, changed timestamp, size bigint, by_route int, airline string, origin string, destination string,"
+    " delay_seconds bigint, delays bigint, flights bigint, cancelled bigint"
+)
+
+
+def incremental_batch_views_job(spark: SparkSession, landing: str, sums: str, output: str) -> int:
+    """Bring the three view folders under ``output`` up to date with the JSON Lines files in ``landing``.
+
+    Folder ``sums`` keeps partial sums of every file, under its path, size and time
+    of change. Only files that are new there are read; the views are the sum over
+    the files that lie in ``landing`` now, so a replaced or removed file leaves
+    them. A run without changes, or again after a failure, changes nothing.
+    Returns how many files were read. One job at a time may run on ``sums``.
+    """
+    stamp = ["file", "changed", "size"]
+    identity = [
+        F.col(f"_metadata.{field}").alias(name)
+        for field, name in (("file_path", "file"), ("file_modification_time", "changed"), ("file_size", "size"))
+    ]
+    landed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing).select("path", *identity)
+    if file_names(spark, sums):
+        counted = spark.read.schema(FILE_SUMS_SCHEMA).parquet(sums)
+        new = landed.join(counted.where("by_route IS NULL"), stamp, "left_anti")
+    else:
+        new = landed
+    paths = [r["path"] for r in new.select("path").collect()]  # as many as Spark's own reader lists
+    if paths:
+        lines = spark.read.text(paths).select(*identity, "value")
+        events = ev.typed_events(ev.history_records(lines, VIEW_INPUT_FIELDS))
+        read = new.where(F.col("path").isin(paths)).select(*stamp)
+        views.view_sums(events, within=stamp).unionByName(read, allowMissingColumns=True).write.mode("append").parquet(sums)
+    current = spark.read.schema(FILE_SUMS_SCHEMA).parquet(sums).join(landed.select(*stamp), stamp, "left_semi")
+    ensure_checkpoint_dir(spark)
+    stacked = views.views_of_sums(views.added_view_sums(current.where("by_route IS NOT NULL"))).checkpoint(eager=True)
+    for view, folder in VIEW_FOLDERS.items():
+        sink_json_overwrite(_view_rows(stacked, view), f"{output.rstrip('/')}/{folder}")
+    return len(paths)
+
+
 def _view_rows(stacked: DataFrame, view: str) -> DataFrame:
     cols = [c.split()[0] for c in VIEW_SCHEMAS[view].split(", ")]
     return stacked.where(F.col("view") == view).select(*cols)

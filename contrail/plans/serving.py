@@ -7,20 +7,21 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.times import utc_day
 from contrail.operators import events as ev
 from contrail.operators import quality, serving, views
-from contrail.plans import table_path
+from contrail.plans import DEFAULT_CUTOVER, table_path
 from contrail.plans.history import history_route_view
 from contrail.plans.live import topic_records
 from contrail.plans.sql import HISTORY_CTE, LIVE_TOTALS_CTE, bulk_lookup, object_or_null, text_fields
 from contrail.session import run_folder
+from contrail.sinks.files import sink_parquet
 from contrail.sources.topics import TopicFolder, read_topic
 from contrail.streaming.changelog import run_to_end
-from contrail.streaming.jobs import serving_totals, serving_totals_job
+from contrail.streaming.jobs import serving_totals, serving_totals_job, totals_table
+from contrail.streaming.tables import CurrentTable, Version
 
-# Live records at or after this instant are counted by the speed layer; the
-# batch layer covers the history before it.
-DEFAULT_CUTOVER = datetime(2026, 3, 16, tzinfo=timezone.utc)
+END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
 
 def count_topic(data_dir: str) -> TopicFolder:
@@ -45,7 +46,7 @@ def serving_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of current all-time totals per route, once a stream has consumed the count topic."""
     base = run_folder(spark, "serving-totals")
     run_to_end(serving_totals_job(spark, count_topic(data_dir), f"{base}/checkpoint", f"{base}/table", {"availableNow": True}))
-    return serving_totals(spark, f"{base}/table")
+    return serving_totals(spark, f"{base}/table").drop("updated_at")
 
 
 def route_lookup_live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,70 @@ def route_lookup_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.lookup_route_counts_bulk(serving_latest_counts(spark, data_dir), route_requests(spark, data_dir))
 
 
+def published_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every total on the count topic, with the time of its message."""
+    return serving.parse_count_messages(read_topic(spark, count_topic(data_dir)).select("value", "timestamp"))
+
+
+def answer_requests_job(requests: DataFrame, totals: DataFrame, table: CurrentTable, output: str, until: datetime) -> None:
+    """Answer the requests received since the last run and before ``until``, each with the total of its moment.
+
+    The serving table holds one row per route, as of the end of the last run; totals
+    published since are put in order with the requests and then brought into
+    it. Answers land in a folder of ``output`` named for the run's end; a run
+    that was cut off is repeated with the same ``until``.
+    """
+    spark, end = requests.sparkSession, until.isoformat()
+    since = table.newest(spark).label
+
+    def new(rows: DataFrame, time: str) -> DataFrame:
+        rows = rows.where(F.col(time) < F.lit(until))
+        return rows if since is None else rows.where(F.col(time) >= F.lit(datetime.fromisoformat(since)))
+
+    published = new(totals, "updated_at")
+    answers = serving.answers_as_served(new(requests, "received_at"), table.read(spark).unionByName(published))
+    sink_parquet(answers, f"{output}/until={end.replace(':', '.')}")
+    table.update(published, label=end)
+
+
+def lookup_answers_as_served(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged route request with the total that the serving table held at its receipt, over two runs."""
+    base = run_folder(spark, "served-answers")
+    table, requests, totals = totals_table(f"{base}/table"), route_requests(spark, data_dir), published_totals(spark, data_dir)
+    for until in (DEFAULT_CUTOVER, END_OF_TIME):
+        answer_requests_job(requests, totals, table, f"{base}/answers", until)
+    schema = "request_id bigint, route string, flight_count bigint, updated_at timestamp"
+    return spark.read.schema(schema).parquet(f"{base}/answers/until=*")
+
+
+def serving_table_rollback(spark: SparkSession, data_dir: str, bad_from: datetime = DEFAULT_CUTOVER) -> DataFrame:
+    """Lookups put back to the last version of the serving table from before ``bad_from``.
+
+    Each UTC day with count messages gives a version. The result has the restored
+    total of every route beside the one that was withdrawn.
+    """
+    base = run_folder(spark, "serving-versions")
+    daily = published_totals(spark, data_dir).withColumn("day", utc_day(F.col("updated_at")).cast("string"))
+    daily.write.partitionBy("day").parquet(f"{base}/totals")
+    totals = spark.read.schema(f"{serving.TOTALS_SCHEMA}, day string").parquet(f"{base}/totals")
+    table = totals_table(f"{base}/table")
+    for row in totals.select("day").distinct().orderBy("day").collect():
+        table.update(totals.where(F.col("day") == row["day"]).drop("day"), label=row["day"])
+    versions = table.versions(spark)
+    good = [v for v in versions if v.label < bad_from.date().isoformat()]
+    if versions and versions[-1] not in good:
+        table.restore(spark, good[-1] if good else Version(0))
+    return _beside(table.read(spark), table.read(spark, versions[-1] if versions else None))
+
+
+def _beside(restored: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    rows = withdrawn.select("origin", "destination", F.col("flight_count").alias("withdrawn_count")).unionByName(
+        restored.select("origin", "destination", "flight_count"), allowMissingColumns=True
+    )
+    both = rows.groupBy("origin", "destination").agg(F.max("flight_count").alias("flight_count"), F.max("withdrawn_count").alias("withdrawn_count"))
+    return both.where(F.col("withdrawn_count").isNotNull())
+
+
 def route_count_drift(spark: SparkSession, data_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
     """Per route, landed lines beside topic records of the same record times, those before ``cutover``."""
     landed = spark.read.parquet(table_path(data_dir, "landed_events")).where(F.col("record_time") < F.lit(cutover))
@@ -88,6 +153,31 @@ def route_lookup_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SERVING_LATEST_COUNTS_SQL = LIVE_TOTALS_CTE + "SELECT origin, destination, flight_count FROM live"
 ROUTE_LOOKUP_LIVE_SQL = bulk_lookup(LIVE_TOTALS_CTE, "live")
+_TIMED_TOTALS_CTE = f"""
+WITH o AS (
+  SELECT {object_or_null('decode(value)')} AS j, "timestamp" AS ts FROM route_count_messages
+), t AS (
+  SELECT ts,
+    CASE WHEN json_type(j, '$.origin') = 'VARCHAR' THEN json_extract_string(j, '$.origin') END AS origin,
+    CASE WHEN json_type(j, '$.destination') = 'VARCHAR' THEN json_extract_string(j, '$.destination') END AS destination,
+    CAST(json_extract(j, '$.flight_count') AS BIGINT) AS n
+  FROM o WHERE json_type(j, '$.flight_count') IN ('BIGINT', 'UBIGINT')
+)
+"""
+LOOKUP_ANSWERS_AS_SERVED_SQL = _TIMED_TOTALS_CTE + """
+, hits AS (
+  SELECT request_id, n, min(ts) AS first_at FROM route_requests r
+  JOIN t ON t.origin = r.origin AND t.destination = r.destination AND ts <= received_at GROUP BY ALL
+)
+SELECT request_id, r.origin || '-' || r.destination AS route,
+  CASE WHEN r.origin IS NOT NULL AND r.destination IS NOT NULL THEN coalesce(max(n), 0) END AS flight_count,
+  arg_max(first_at, n) AS updated_at
+FROM route_requests r LEFT JOIN hits USING (request_id) GROUP BY request_id, r.origin, r.destination
+"""
+SERVING_TABLE_ROLLBACK_SQL = _TIMED_TOTALS_CTE + """
+SELECT origin, destination, max(n) FILTER (ts < TIMESTAMPTZ '2026-03-16 00:00:00+00') AS flight_count, max(n) AS withdrawn_count
+FROM t GROUP BY ALL
+"""
 _MERGED_CTE = HISTORY_CTE + f"""
 , speed_objects AS (
   SELECT {object_or_null('decode(value)')} AS j FROM topic_records

@@ -6,18 +6,27 @@ trigger, into sinks under a new run folder, and returns what the sinks hold.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import serving
+from contrail.operators import events as ev
+from contrail.operators import serving, views
+from contrail.plans import DEFAULT_CUTOVER
 from contrail.plans.history import avg_delay_by_airline, batch_views_job, read_view_folders
 from contrail.plans.live import event_topic
 from contrail.plans.sql import HISTORY_CTE, TOPIC_CTE, VALIDATED_CTE, batch_views_sql
 from contrail.session import run_folder
 from contrail.sinks.files import sink_parquet
-from contrail.sources.history import read_json_lines_files
-from contrail.sources.topics import TopicFolder
-from contrail.streaming.archive import read_offset_archive, start_offset_archive, start_raw_archive
+from contrail.sources.topics import TopicFolder, offsets_at, stream_topic_from
+from contrail.streaming.archive import (
+    read_offset_archive,
+    read_raw_archive,
+    start_offset_archive,
+    start_raw_archive,
+    write_offset_archive,
+)
 from contrail.streaming.changelog import read_changelog, read_state_snapshot, run_to_end, start_changelog
 from contrail.streaming.counters import stream_route_counts
 from contrail.streaming.jobs import live_delay_job, status_board, status_board_job, validated_route_count_job
@@ -77,7 +86,7 @@ def live_delay_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> str:
-    """Archive every event payload as text lines; returns the archive folder."""
+    """Archive every event payload as text; returns the archive folder."""
     base = run_folder(spark, "raw-archive")
     records = event_topic(data_dir).read_stream(spark, "earliest", f"{base}/checkpoint")
     run_to_end(start_raw_archive(records, f"{base}/archive", f"{base}/checkpoint", CATCH_UP))
@@ -85,8 +94,8 @@ def raw_archive(spark: SparkSession, data_dir: str) -> str:
 
 
 def topic_file_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw text archive of every non-null payload."""
-    return spark.read.text(raw_archive(spark, data_dir))
+    """The raw text archive of every non-null payload, read back."""
+    return read_raw_archive(spark, raw_archive(spark, data_dir)).select("value")
 
 
 def topic_archive_with_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +124,30 @@ def archive_batch_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three batch views recomputed over the raw archive of live payloads."""
     archive = raw_archive(spark, data_dir)
     output = run_folder(spark, "archive-views")
-    batch_views_job(spark, read_json_lines_files(spark, archive), "files", output, skip_blank=False)
+    batch_views_job(spark, read_raw_archive(spark, archive), "files", output)
     return read_view_folders(spark, output)
 
 
+def full_cycle_route_counts(spark: SparkSession, data_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+    """Both layers over one topic: an archive up to the cutover, recounted, and a stream from there on.
+
+    The cutover becomes one offset for each topic partition. The batch layer has
+    all records before it and the stream begins at it, so no record is counted
+    twice or left out, whatever its time.
+    """
+    base, topic = run_folder(spark, "full-cycle"), event_topic(data_dir)
+    cut = offsets_at(topic.read(spark), cutover)
+    write_offset_archive(topic.read(spark, before=cut), f"{base}/archive")
+    archived = read_offset_archive(spark, f"{base}/archive").select("value")
+    batch = views.route_counts(ev.events_from_json(archived, "value", ("origin", "destination")))
+    live = stream_route_counts(stream_topic_from(spark, topic, cut, f"{base}/checkpoint"))
+    run_to_end(start_changelog(live, f"{base}/changelog", f"{base}/checkpoint", CATCH_UP))
+    log = read_changelog(spark, f"{base}/changelog", "origin string, destination string, flight_count bigint")
+    merged = serving.add_batch_and_live(batch, serving.latest_from_changelog(log, ["origin", "destination"]))
+    sink_parquet(merged, f"{base}/serving")
+    return spark.read.schema(merged.schema).parquet(f"{base}/serving")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the final state of each stream, over the raw tables
 # ---------------------------------------------------------------------------
@@ -146,9 +175,20 @@ SELECT to_timestamp(epoch_us(scheduled_departure) // 300000000 * 300) AS window_
   origin, destination, count(*) AS flight_count
 FROM events WHERE scheduled_departure IS NOT NULL GROUP BY ALL
 """
-ARCHIVE_BATCH_VIEWS_SQL = TOPIC_CTE + ", archived AS (SELECT * FROM events WHERE v IS NOT NULL)" + batch_views_sql(
-    "archived"
+ARCHIVE_BATCH_VIEWS_SQL = (
+    TOPIC_CTE
+    + r", archived AS (SELECT * FROM events WHERE NOT regexp_full_match(v, '\s*'))"
+    + batch_views_sql("archived")
 )
+FULL_CYCLE_ROUTE_COUNTS_SQL = TOPIC_CTE + """
+, cuts AS (
+  SELECT "partition", min("offset") FILTER ("timestamp" >= TIMESTAMPTZ '2026-03-16 00:00:00+00') AS cut
+  FROM topic_records GROUP BY ALL
+)
+SELECT origin, destination, count(*) FILTER (cut IS NULL OR "offset" < cut) AS batch_count,
+  count(*) FILTER ("offset" >= cut) AS live_count, count(*) AS flight_count
+FROM records JOIN cuts USING ("partition") GROUP BY ALL
+"""
 FLIGHT_STATUS_BOARD_SQL = TOPIC_CTE + """
 SELECT flight_id, airline, origin, destination, scheduled_departure, actual_departure, status, "timestamp" AS updated_at
 FROM events WHERE flight_id IS NOT NULL

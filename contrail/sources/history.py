@@ -14,13 +14,14 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file", "line_no", "value")
 
 
-def read_json_lines_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_json_lines_files(spark: SparkSession, path: str | list[str], record_end: str | None = None) -> DataFrame:
     """JSON Lines files (a folder, glob or list) as a table of lines.
 
     Every file is split across tasks as Spark sees fit; ``file`` names the
     source file and ``line_no`` is null, since a split has no line numbers.
+    With ``record_end``, records end there and may hold line breaks.
     """
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep=record_end).select(
         F.col("_metadata.file_path").alias("file"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,3 +79,28 @@ def read_state_snapshot(spark: SparkSession, checkpoint: str, value_name: str =
     state = spark.read.format("statestore").load(checkpoint)
     value_fields = state.schema["value"].dataType.fieldNames()
     return state.select("key.*", F.col(f"value.{value_fields[0]}").cast("bigint").alias(value_name))
+
+
+def read_state_changes(spark: SparkSession, checkpoint: str, first_batch: int = 0, value_name: str = "flight_count") -> DataFrame:
+    """What each batch changed in a stateful query's totals, from the log that its state store keeps.
+
+    One row per batch and changed key: ``batch_id``, the key columns, the total
+    after the batch and, as ``previous_<value_name>``, the one before it (0 for a new
+    key). The store keeps as many batches as ``spark.sql.streaming.minBatchesToRetain``
+    says; for the first of those still there, earlier totals come from the
+    state as it was before.
+    """
+
+    def totals(state: DataFrame, batch_id: Column) -> DataFrame:
+        value = state.schema["value"].dataType.fieldNames()[0]
+        return state.select(batch_id.alias("batch_id"), "key.*", F.col(f"value.{value}").cast("bigint").alias(value_name))
+
+    store = spark.read.format("statestore")
+    feed = store.option("readChangeFeed", "true").option("changeStartBatchId", first_batch).load(checkpoint)
+    changes = totals(feed.where("change_type = 'update'"), F.col("batch_id").cast("bigint"))
+    keys = [c for c in changes.columns if c not in ("batch_id", value_name)]
+    if first_batch > 0:
+        before = spark.read.format("statestore").option("batchId", first_batch - 1).load(checkpoint)
+        changes = changes.unionByName(totals(before, F.lit(first_batch - 1).cast("bigint")))
+    previous = F.lag(value_name, 1, 0).over(Window.partitionBy(*keys).orderBy("batch_id"))
+    return changes.withColumn(f"previous_{value_name}", previous).where(F.col("batch_id") >= first_batch)

@@ -12,9 +12,7 @@ from contrail.sinks.topics import publish_stream
 from contrail.sources.topics import stream_topic_latest, stream_topic_replay
 from contrail.streaming.changelog import start_changelog, start_console
 from contrail.streaming.counters import count_lines, stream_route_counts, stream_valid_route_counts
-from contrail.streaming.tables import read_current_table, start_current_table
-
-TOTALS_SCHEMA = "origin string, destination string, flight_count bigint"
+from contrail.streaming.tables import CurrentTable
 
 
 def route_count_stream_job(
@@ -75,39 +73,39 @@ def validated_route_count_job(
     return start_console(counts.select("line"), checkpoint, trigger)
 
 
-def serving_totals_job(
-    spark: SparkSession,
-    counts_topic,
-    checkpoint: str,
-    table: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
+def totals_table(path: str, buckets: int = 8) -> CurrentTable:
+    """The serving table: each route's greatest published total, and when it was first published."""
+    return CurrentTable(path, serving.TOTALS_SCHEMA, ("origin", "destination"), serving.latest_totals, buckets)
+
+
+def serving_totals_job(spark: SparkSession, counts_topic, checkpoint: str, table: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the serving table in folder ``table`` current as count messages arrive.
 
-    Each route's current total is the greatest total published for it, so a
-    redelivered old message changes nothing. Lookups read the table with
-    :func:`serving_totals`.
+    A redelivered old total changes nothing. Lookups read the table with
+    :func:`serving_totals`, also while it is written.
     """
-    messages = counts_topic.read_stream(spark, "earliest", checkpoint).select("value")
-    totals = serving.parse_count_messages(messages)
-    return start_current_table(totals, serving.latest_counts, table, checkpoint, TOTALS_SCHEMA, trigger)
+    messages = counts_topic.read_stream(spark, "earliest", checkpoint).select("value", "timestamp")
+    return totals_table(table).keep_current(serving.parse_count_messages(messages), checkpoint, trigger)
 
 
 def serving_totals(spark: SparkSession, table: str) -> DataFrame:
     """The current total of every route, from the table that :func:`serving_totals_job` keeps."""
-    return read_current_table(spark, serving.latest_counts, table, TOTALS_SCHEMA)
+    return totals_table(table).read(spark)
+
+
+def board_table(path: str, buckets: int = 8) -> CurrentTable:
+    return CurrentTable(path, board.STATE_SCHEMA, ("flight_id",), board.newest_states, buckets)
 
 
 def status_board_job(spark: SparkSession, source, checkpoint: str, table: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the newest state of every flight id in folder ``table`` as events arrive."""
     states = board.flight_states(source.read_stream(spark, "earliest", checkpoint))
-    return start_current_table(states, board.newest_states, table, checkpoint, board.STATE_SCHEMA, trigger)
+    return board_table(table).keep_current(states, checkpoint, trigger)
 
 
 def status_board(spark: SparkSession, table: str) -> DataFrame:
     """The board that :func:`status_board_job` keeps, one row per flight id."""
-    states = read_current_table(spark, board.newest_states, table, board.STATE_SCHEMA)
-    return states.select(*board.BOARD_COLUMNS)
+    return board_table(table).read(spark).select(*board.BOARD_COLUMNS)
 
 
 def live_delay_job(

@@ -11,7 +11,7 @@ from contrail.operators import events as ev
 from contrail.operators import views
 from contrail.plans.history import read_view_folders
 from contrail.sources.topics import KafkaTopic
-from contrail.streaming.archive import read_offset_archive
+from contrail.streaming.archive import read_offset_archive, read_raw_archive
 from contrail.streaming.jobs import serving_totals
 from fixtures import GOLDEN_EVENTS
 
@@ -37,7 +37,7 @@ def test_archive_job_keeps_every_payload_once(spark, scratch_dir):
     args = ["archive", "--events-folder", topic, "--checkpoint", f"{scratch_dir}/ck", "--output", f"{scratch_dir}/archive", "--available-now"]
     main(args)
     main(args)
-    archived = sorted(r["value"] for r in spark.read.text(f"{scratch_dir}/archive").collect())
+    archived = sorted(r["value"] for r in read_raw_archive(spark, f"{scratch_dir}/archive").collect())
     assert archived == sorted(v for v in values if v is not None)
 
 
@@ -68,10 +68,10 @@ def test_the_serving_table_survives_restarts_and_old_totals(spark, scratch_dir):
         records.write.mode("append").parquet(f"{scratch_dir}/counts")
         args = ["--counts-folder", f"{scratch_dir}/counts", "--output", f"{scratch_dir}/table", "--checkpoint", f"{scratch_dir}/c"]
         main(["serving-table", *args, "--available-now"])
-        return sorted(tuple(r) for r in serving_totals(spark, f"{scratch_dir}/table").collect())
+        return sorted(tuple(r)[:3] for r in serving_totals(spark, f"{scratch_dir}/table").collect())
 
     assert serve(("B", 2), ("C", 1)) == [("A", "B", 2), ("A", "C", 1)]
     assert serve(("B", 5)) == [("A", "B", 5), ("A", "C", 1)]
     assert serve(("B", 2), ("D", 1)) == [("A", "B", 5), ("A", "C", 1), ("A", "D", 1)]
-    # Two copies of one row per route, however many batches came.
-    assert spark.read.parquet(f"{scratch_dir}/table").count() == 2 + 3
+    # One row per route, however many batches came.
+    assert serving_totals(spark, f"{scratch_dir}/table").count() == 3

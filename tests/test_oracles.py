@@ -55,6 +55,9 @@ CASES = [
     ("route_count_drift", serving.route_count_drift, serving.ROUTE_COUNT_DRIFT_SQL),
     ("flight_status_board", streams.flight_status_board, streams.FLIGHT_STATUS_BOARD_SQL),
     ("live_delay_against_history", streams.live_delay_against_history, streams.LIVE_DELAY_AGAINST_HISTORY_SQL),
+    ("lookup_answers_as_served", serving.lookup_answers_as_served, serving.LOOKUP_ANSWERS_AS_SERVED_SQL),
+    ("serving_table_rollback", serving.serving_table_rollback, serving.SERVING_TABLE_ROLLBACK_SQL),
+    ("full_cycle_route_counts", streams.full_cycle_route_counts, streams.FULL_CYCLE_ROUTE_COUNTS_SQL),
     ("published_count_drift", serving.published_count_drift, serving.PUBLISHED_COUNT_DRIFT_SQL),
 ]
 

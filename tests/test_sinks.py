@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from builders import make_lines
 from contrail.operators import events as ev
-from contrail.plans.history import batch_views_job, canonical_event_json, history_objects, read_view_folders
+from contrail.plans.history import batch_views_job, canonical_event_json, history_objects, incremental_batch_views_job, read_view_folders
 from contrail.sinks.files import sink_catalog_table, sink_text_shards
 from contrail.sinks.topics import publish
 from contrail.sources.history import read_json_lines_files, scan_json_events
@@ -92,3 +92,29 @@ def test_wide_micro_batches_never_share_offsets(spark, scratch_dir):
     assert records.select("partition", "offset").distinct().count() == 22
     last, first = (records.where(c).agg(f("offset")).first()[0] for c, f in ((F.col("value") == "x", F.max), (F.col("value") != "x", F.min)))
     assert last < first
+
+
+def test_batch_views_follow_new_changed_and_removed_files(spark, scratch_dir):
+    """Made-up events, one airline a file."""
+    landing, sums, views = (f"{scratch_dir}/{name}" for name in ("landing", "sums", "views"))
+
+    def land(name, *routes):
+        os.makedirs(landing, exist_ok=True)
+        with open(f"{landing}/{name}", "w") as file:
+            file.writelines(f'{{"airline":"{name}","origin":"{o}","destination":"X"}}\n' for o in routes)
+
+    def update():
+        read = incremental_batch_views_job(spark, landing, sums, views)
+        rows = read_view_folders(spark, views).where("view = 'routes'").collect()
+        return read, {r.origin: r.flight_count for r in rows}
+
+    land("one.json", "A", "A")
+    land("two 2%.json", "A", "B")
+    land("empty.json")  # holds nothing to read
+    assert update() == (2, {"A": 3, "B": 1})
+    assert update() == (0, {"A": 3, "B": 1})
+    land("two 2%.json", "B", "B", "C")
+    land("three.json", "C")
+    assert update() == (2, {"A": 2, "B": 2, "C": 2})
+    os.rename(f"{landing}/one.json", f"{scratch_dir}/elsewhere.json")
+    assert update() == (0, {"B": 2, "C": 2})

@@ -1,14 +1,15 @@
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
-from builders import make_records
+from builders import BASE_TIME, make_records
 from contrail.operators import events as ev
 from contrail.operators import serving, views
 from contrail.schema import TOPIC_RECORD_SCHEMA
-from contrail.sources.topics import TopicFolder
-from contrail.streaming.archive import archived_end_offsets, read_offset_archive, start_offset_archive, start_raw_archive
-from contrail.streaming.changelog import read_changelog, read_state_snapshot, run_to_end, start_changelog
+from contrail.sources.topics import TopicFolder, _kafka_offsets, offsets_at, stream_topic_from
+from contrail.streaming.archive import archived_end_offsets, read_offset_archive, read_raw_archive, start_offset_archive, start_raw_archive
+from contrail.streaming.changelog import read_changelog, read_state_changes, read_state_snapshot, run_to_end, start_changelog
 from contrail.streaming.counters import stream_route_counts
 from contrail.streaming.jobs import route_count_stream_job, validated_route_count_job
 from contrail.streaming.windowed import stream_windowed_route_counts
@@ -93,15 +94,41 @@ def test_validated_counter_drops_invalid_payloads_and_prints_lines(spark, scratc
     assert "invalid" not in got and sum(c for c, _ in got.values()) == 10
 
 
-def test_raw_archive_appends_without_repeats_after_restart(spark, scratch_dir):
+def test_raw_archive_keeps_every_payload_whole_after_restart(spark, scratch_dir):
+    """The last payloads are made up: line breaks, blanks and the archive's own separator."""
     topic = TopicFolder(f"{scratch_dir}/events")
-    records = make_records(spark, GOLDEN_EVENTS + [None, "{cut"])
-    for lo, hi in [(1000, 1004), (1005, 1009)]:
+    payloads = GOLDEN_EVENTS + [None, "{cut", '{"a":\n1}\n', "", "  ", "\x1e\n\x1b", "\x1b^\r\n"]
+    records = make_records(spark, payloads)
+    for lo, hi in [(1000, 1004), (1005, 1099)]:
         _append(records.where(F.col("offset").between(lo, hi)), topic)
         stream = topic.read_stream(spark, "earliest", f"{scratch_dir}/checkpoint")
         run_to_end(start_raw_archive(stream, f"{scratch_dir}/archive", f"{scratch_dir}/checkpoint", CATCH_UP))
-    lines = sorted(r["value"] for r in spark.read.text(f"{scratch_dir}/archive").collect())
-    assert lines == sorted(GOLDEN_EVENTS + ["{cut"])
+    archived = sorted(r["value"] for r in read_raw_archive(spark, f"{scratch_dir}/archive").collect())
+    assert archived == sorted(p for p in payloads if p is not None)
+
+
+def test_stream_begins_at_the_offset_of_each_partition(spark, scratch_dir):
+    topic = TopicFolder(f"{scratch_dir}/events")
+    _append(make_records(spark, GOLDEN_EVENTS, partitions=3), topic)  # a record a minute, offsets from 1000
+    cut = offsets_at(topic.read(spark), BASE_TIME + dt.timedelta(minutes=len(GOLDEN_EVENTS) - 2))
+    assert sorted(cut.values()) == [1000 + len(GOLDEN_EVENTS) - n for n in (2, 2, 1)]
+    before = {r["offset"] for r in topic.read(spark, before=cut).collect()}
+    run_to_end(start_changelog(stream_topic_from(spark, topic, cut, f"{scratch_dir}/c").select("offset"), f"{scratch_dir}/log", f"{scratch_dir}/c", CATCH_UP, "append"))
+    after = {r["offset"] for r in read_changelog(spark, f"{scratch_dir}/log", "offset bigint").collect()}
+    assert before | after == {1000 + i for i in range(len(GOLDEN_EVENTS))} and not before & after
+    assert json.loads(_kafka_offsets({("a", 0): 5, ("a", 1): 7, ("b", 0): 1})) == {"a": {"0": 5, "1": 7}, "b": {"0": 1}}
+
+
+def test_state_changes_give_totals_before_and_after_each_batch(spark, scratch_dir):
+    topic, checkpoint = TopicFolder(f"{scratch_dir}/events"), f"{scratch_dir}/checkpoint"
+    a, b = ('{"origin":"%s","destination":"ZRH"}' % origin for origin in "AB")
+    for i, payloads in enumerate([[a, b, a], [b], [a, None]]):  # a restart before each batch
+        _append(make_records(spark, payloads).withColumn("offset", F.col("offset") + 10 * i), topic)
+        run_to_end(start_changelog(stream_route_counts(topic.read_stream(spark, "earliest", checkpoint)), f"{scratch_dir}/log", checkpoint, CATCH_UP))
+    expected = {(0, "A", 0, 2), (0, "B", 0, 1), (1, "B", 1, 2), (2, "A", 2, 3), (2, None, 0, 1)}
+    for first in (0, 2):
+        changes = read_state_changes(spark, checkpoint, first).select("batch_id", "origin", "previous_flight_count", "flight_count")
+        assert {tuple(r) for r in changes.collect()} == {r for r in expected if r[0] >= first}
 
 
 def test_offset_archive_records_every_record_and_end_offsets(spark, scratch_dir):

@@ -64,3 +64,22 @@ def test_names_that_differ_in_case_share_a_column(spark):
     scanned = events.scan_json_lines(lines)
     assert scanned.columns == ["origin", "corrupt_record"]
     assert [r["origin"] for r in scanned.collect()] == ["A", "B", "D"]
+
+
+def test_numbers_keep_their_text_and_the_last_of_repeated_keys_counts(spark):
+    """Payloads made up for the test."""
+    payloads = [
+        '{"origin":1.50,"destination":1e3,"aircraft":{"model":1.0,"registration":[2.50,"2.0"]}}',
+        '{"origin":"1.5","destination":"x 1.50, \\"7.0\\" ","origin":-0}',
+        '{"origin":"A","origin":"B","destination":true}',
+        '{ 1 :2,"origin":1.50}',
+        '{"origin":"' + "\\\\" * 30_000 + '","destination":7.0}',
+    ]
+    records = make_records(spark, payloads)
+    found = {r.offset - 1000: r for r in events.topic_events(records).collect()}
+    assert (found[0].origin, found[0].destination, *found[0].aircraft) == ("1.50", "1e3", "1.0", '[2.50,"2.0"]')
+    assert (found[1].origin, found[1].destination) == ("-0", 'x 1.50, "7.0" ')
+    assert (found[2].origin, found[2].destination) == ("B", "true")
+    assert (found[3].origin, found[4].destination) == (None, "7.0")
+    routes = {r.offset - 1000: r.route for r in events.extract_route(records).collect()}
+    assert [routes[i] for i in range(4)] == ["1.50-1e3", '-0-x 1.50, "7.0" ', "B-true", "invalid"]
