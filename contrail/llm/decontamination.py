@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from contrail.llm.words import Words, hashed_words
 
 ITEMS_AT_ONCE = 10_000  # items searched in one pass over the documents; more items take more passes
+ITEM_BLOCK = 256
 DIRECTIONS = 64
 BLOCK_WORDS = 16  # a passage is two neighbouring blocks
 LEAST_COSINE = 0.4
@@ -105,6 +106,14 @@ def _answer_words(text: str, count: int) -> int:
     return max(min(len(last.split()), count // 2), min(3, count))
 
 
+def _near(passages: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """Passages and items that are close, a few hundred items at a time to save memory."""
+    for start in range(0, len(vectors), ITEM_BLOCK):
+        cosines = passages @ vectors[start : start + ITEM_BLOCK].T
+        at, items = np.nonzero(cosines >= LEAST_COSINE)
+        yield from zip(at.tolist(), (start + items).tolist(), cosines[at, items].tolist())
+
+
 def _found(vocabulary: Vocabulary, directions: np.ndarray, items: list[tuple[int, list[int], int]], vectors: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,16 +122,15 @@ def _found(vocabulary: Vocabulary, directions: np.ndarray, items: list[tuple[int
                 if not len(at):
                     continue
                 block, first, starts = _blocks(words)
-                sums = np.zeros((len(starts) + 1, DIRECTIONS), dtype=np.float32)
+                sums = np.zeros((len(starts) + 1, directions.shape[1]), dtype=np.float32)
                 begins = np.flatnonzero(np.diff(block[at], prepend=-1))
                 sums[block[at[begins]]] = np.add.reduceat(directions[number], begins, axis=0)
                 last = np.zeros(len(starts) + 1, dtype=bool)
                 last[first[1:] - 1] = True
                 passages = sums[:-1] + np.where(last[:-1, None], 0, sums[1:])
                 passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-                near = passages @ vectors.T
                 hits: dict[tuple[int, int], tuple] = {}
-                for passage, item in zip(*np.nonzero(near >= LEAST_COSINE)):
+                for passage, item, cosine in _near(passages, vectors):
                     text = int(np.searchsorted(first, passage, side="right")) - 1
                     item_id, item_words, answer = items[item]
                     size = len(item_words)
@@ -136,7 +144,7 @@ def _found(vocabulary: Vocabulary, directions: np.ndarray, items: list[tuple[int
                         continue
                     key = (text, item_id)
                     if key not in hits or share > hits[key][0]:
-                        hits[key] = share, float(near[passage, item]), int(starts[passage] - words.bounds[text])
+                        hits[key] = share, cosine, int(starts[passage] - words.bounds[text])
                 if hits:
                     ids = batch.column(0).take(pa.array([words.first_row + text for text, _ in hits]))
                     shares, cosines, places = zip(*hits.values())

@@ -22,7 +22,8 @@ from tokenizers import Tokenizer
 from contrail.llm.words import text_slices
 
 SLICE_BYTES = 8 << 20  # texts encoded together
-CACHED_WORDS = 400_000  # distinct words a task remembers before it starts anew
+BATCH_WORDS = 8192  # words in one call of the library, whose answers take much memory
+CACHED_WORDS = 200_000  # distinct words a task remembers before it starts anew
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -46,9 +47,12 @@ class WordTable:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words``, one after the other, and how many each has."""
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(e.ids for e in found), np.int32, int(lengths.sum())), lengths
+        ids, lengths = [], []
+        for start in range(0, len(words), BATCH_WORDS):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[start : start + BATCH_WORDS], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(lengths[-1].sum())))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def make_room(self) -> None:
         """Start anew once there are too many words. Codes given out before mean nothing afterwards."""

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 # Labelled rows used for fitting, at most, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
-MAX_TERMS = 5_000
 STEM_LENGTHS = range(4, 11)
 # A term must be in so many toxic training texts, whatever their number: a share
 # of them all would leave out the terms of less common languages.
@@ -30,7 +29,7 @@ LEAST_TEXTS = 5
 MOST_CHANCE = 1e-4
 LEAST_PRECISION = 0.9  # share of toxic texts among those with the term
 FUZZY_LENGTH = 6  # letters of a word that may have one wrong
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000  # words, and moves of the automaton, that a task remembers
 
 _WORD = re.compile(r"[^\W_]+")
 _QUOTES = re.compile("[\"“”„«»]")
@@ -104,6 +103,8 @@ class LexiconAutomaton(dict):
         found = 0 if not ends else 1 + min(ends) if len(word) >= FUZZY_LENGTH - 1 or not min(ends) else 0
         if len(self) > CACHED_WORDS:
             self.clear()
+        if len(self.moves) > CACHED_WORDS:
+            self.moves.clear()
         self[word] = found
         return found
 
@@ -181,7 +182,7 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
     """Learn lexicon and weights from ``labels(doc_id, toxic)`` on the texts of ``docs``.
 
     At most ``training_rows`` labelled rows are used, so what comes to the driver
-    is bounded: a lexicon of ``MAX_TERMS`` and the features of a row. Rows with a
+    is bounded by them: their features, and the terms that enough of them share. Rows with a
     null label or id are left out. Without labels of both kinds every text
     scores alike.
     """
@@ -200,8 +201,6 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
     terms = (
         counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= least) & (F.col("toxic") >= LEAST_PRECISION * (F.col("toxic") + F.col("clean"))))
-        .orderBy(F.desc("toxic"), "term", "stem")
-        .limit(MAX_TERMS)
         .collect()
     )
     stems = {t["term"] for t in terms if t["stem"]}
