@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.storage import stored
+from contrail.llm.storage import discard, stored
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
@@ -35,5 +35,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not stars.join(stars.select(F.col("b").alias("a")), "a", "left_semi").isEmpty() or not (
         stars.groupBy("b").count().where("count > 1").isEmpty()
     ):
-        stars = stored(_to_smallest(stars), "links")
+        before, stars = stars, stored(_to_smallest(stars), "links")
+        discard(before)
     return stars.select(F.col("b").alias("id"), F.col("a").alias("component")).union(stars.select("a", "a").distinct())

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
-from contrail.llm.storage import stored
+from contrail.llm.storage import discard, stored
 from contrail.llm.words import Words, hashed_words, mix, shingles
 
 REGISTERS = 256
@@ -251,6 +251,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80) -
     shared = stored(banded.join(first, "band"), "shared-bands")
     star = shared.select("a", F.col("id").alias("b")).where("a < b").distinct()
     links = stored(_confirmed(star, leaders, docs, width, percent), "links")
+    discard(leaders)
     classes = connected_components(links)
 
     # What the first text of a band didn't settle: texts that meet another class in a band.
