@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from contrail.files import remove_own_folder
 from contrail.session import run_folder
 
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+BATCH_ROWS = 1000
+
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
+def bounded_batches(spark: SparkSession) -> None:
+    """Let Spark hand whole texts to Python in small batches, so that those of long texts fit in memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 

@@ -157,3 +157,4 @@ def encoded_texts(
                 yield batch.slice(row, size), EncodedTexts(encoder, texts.slice(row, size))
     finally:
         encoder.clear()
+        pa.default_memory_pool().release_unused()
