@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,17 +37,21 @@ BOILERPLATE = re.compile(
 ATTRIBUTE = re.compile(r"([a-zA-Z-]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+SWALLOWS_REST = frozenset("script style textarea title".split())  # without an end tag, these take the rest of a page
 PARAGRAPH_LEAST = 25  # characters of a paragraph that counts
 
 
 class Node:
-    __slots__ = ("tag", "parent", "content", "left_out", "score", "length", "linked")
+    __slots__ = ("tag", "parent", "content", "left_out", "score", "length", "linked", "depth", "block", "in_article")
 
     def __init__(self, tag: str, parent: Node | None, left_out: bool = False):
         self.tag, self.parent, self.left_out = tag, parent, left_out
         self.content: list[Node | str] = []
         self.score = 0.0
         self.length = self.linked = 0
+        self.depth = parent.depth + 1 if parent else 0
+        self.block: Node | None = self if parent and tag in BLOCKS else parent.block if parent else None  # the nearest
+        self.in_article: bool = tag in ARTICLE_TAGS or parent is not None and parent.in_article
 
 
 def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
@@ -66,7 +71,18 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
 def parsed(page: str) -> Node:
     """The tree of a page; ``left_out`` marks elements that hold no article text."""
     root = node = Node("html", None)
+    open_nodes: dict[str, list[Node]] = defaultdict(list)
+    endless: set[str] = set()
     at = 0
+
+    def closed(target: Node) -> Node:
+        """Close ``target`` and all that is open inside it."""
+        inner = node
+        while inner is not target.parent:
+            open_nodes[inner.tag].pop()
+            inner = inner.parent
+        return inner
+
     while at < len(page):
         match = TAG.search(page, at)
         if match is None:
@@ -79,34 +95,30 @@ def parsed(page: str) -> Node:
             continue
         tag = match[2].lower()
         if match[1]:
-            above = node
-            while above is not None and above.tag != tag:
-                # An inline end tag doesn't close the blocks around it.
-                above = None if above.tag in BLOCKS and tag not in BLOCKS else above.parent
-            if above is not None and above.parent is not None:
-                node = above.parent
+            # An inline end tag doesn't close the blocks around it.
+            if open_nodes[tag] and (tag in BLOCKS or node.block is None or node.block.depth < open_nodes[tag][-1].depth):
+                node = closed(open_nodes[tag][-1])
             continue
         if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-            continue
-        if tag in ENDS_PARAGRAPH or tag in SAME_ENDS:
-            ends = SAME_ENDS.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
-            above = node
-            while above.parent is not None and (above.tag not in BLOCKS or above.tag in ends):
-                if above.tag in ends:
-                    node = above.parent
+            if not match[3].endswith("/") and tag not in endless:
+                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+                if end:
+                    at = end.end()
+                elif tag in SWALLOWS_REST:
                     break
-                above = above.parent
+                else:
+                    endless.add(tag)
+            continue
+        ends = SAME_ENDS.get(tag, frozenset()) | ({"p"} if tag in ENDS_PARAGRAPH else frozenset())
+        if node.block is not None and node.block.tag in ends:
+            node = closed(node.block)
         if tag in ("br", "hr"):
             node.content.append(" ")
         if tag in VOID:
             continue
-        inside = node
-        while inside is not None and inside.tag not in ARTICLE_TAGS:
-            inside = inside.parent
-        node.content.append(child := Node(tag, node, _is_boilerplate(tag, match[3], inside is not None)))
+        node.content.append(child := Node(tag, node, _is_boilerplate(tag, match[3], node.in_article)))
         if not match[3].endswith("/") or tag in BLOCKS:
+            open_nodes[tag].append(child)
             node = child
     return root
 
@@ -171,8 +183,7 @@ def main_text(page: str | None) -> str:
     nodes = _scored(parsed(page or ""))
     if not nodes[0].length:
         return ""
-    articles = [n for n in nodes if n.tag in ARTICLE_TAGS and n.length] or nodes
-    best = max(articles, key=lambda n: n.score)
+    best = max(nodes, key=lambda n: n.score)
     if best.parent is None:
         return "\n".join(_blocks([best]))
     kept = []
