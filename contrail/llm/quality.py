@@ -35,6 +35,9 @@ CHARACTER_PATTERNS = {
 
 # A text with fewer words fails.
 LEAST_WORDS = 50
+# A language needs so many texts for histograms of its own; the rest are compared with those of all texts, as are
+# languages beyond the most frequent ones.
+LEAST_TEXTS, MOST_LANGUAGES = 20, 1000
 # The greatest Jensen-Shannon distance (0 to 1) from the language's own histogram of characters.
 MOST_CHARACTER_DISTANCE = 0.25
 # The greatest distance from the language's common words, as a share of the distance that a text without
@@ -142,9 +145,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     ``base_failed`` marks a text with fewer than ``LEAST_WORDS`` words or with
     over half of them in repeated windows. The others make up the reference
     histograms of their language, and are kept when their own are near, of
-    characters and of common words; a long text without common words is not. A
-    text of a language without a list of common words is kept by the base
-    rules alone. A null text has no words. Repeated rows are judged each for
+    characters and of common words; a long text without common words is not. Of
+    a language without a list of common words, only the characters count. A text
+    without a language, or of a rare one, is compared with all texts. A null text has no words. Repeated rows are judged each for
     itself; an empty table gives an empty result.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -158,16 +161,23 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         return F.array(*[F.avg(F.get(column, F.lit(i))) for i in range(size)]).alias(f"usual_{column}")
 
     words = len(next(iter(COMMON_WORDS.values()))) + 1
+    size = len(CHARACTER_CLASSES) + len(CHARACTER_PATTERNS) + 2
+    sound = judged.where(~F.col("base_failed"))
     usual = (
-        judged.where(~F.col("base_failed") & F.col("lang").isin(list(COMMON_WORDS)))
+        sound.where(F.col("lang").isNotNull())
         .groupBy("lang")
-        .agg(mean("characters", len(CHARACTER_CLASSES) + len(CHARACTER_PATTERNS) + 2), mean("common", words))
+        .agg(mean("characters", size), mean("common", words), F.count("*").alias("texts"))
+        .where(F.col("texts") >= LEAST_TEXTS)
+        .orderBy(F.desc("texts"), "lang")
+        .limit(MOST_LANGUAGES)
+        .drop("texts")
     )
+    overall = F.lit(sound.agg(mean("characters", size)).first()[0]).cast("array<double>")
     without = F.array(*[F.lit(0.0)] * (words - 1), F.lit(1.0))
     usual = usual.withColumn("without_common", jensen_shannon(without, F.col("usual_common")))
-    # One row for each language in COMMON_WORDS at most.
+    # MOST_LANGUAGES rows at most.
     judged = judged.join(F.broadcast(usual), "lang", "left")
-    characters = jensen_shannon(F.col("characters"), F.col("usual_characters"))
+    characters = jensen_shannon(F.col("characters"), F.coalesce("usual_characters", overall))
     common = jensen_shannon(F.col("common"), F.col("usual_common"))
     most = F.col("without_common") * F.least(F.lit(MOST_SHARE), MOST_WORD_SHARE + CHANCE_SHARE / F.sqrt("n_words"))
     return judged.withColumn("character_distance", characters).withColumn("word_distance", common).select(
