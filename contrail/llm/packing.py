@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.bpe import SLICE_BYTES, pair_index_encoder
 from contrail.llm.storage import stored
-from contrail.llm.tokens import encoded_texts, word_table
+from contrail.llm.tokens import encoded_texts
 
 # Pieces packed together: enough for little padding, few enough for one task.
 GROUP_PIECES = 20_000
@@ -30,7 +31,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, ke
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, encoded in encoded_texts(word_table(tokenizer), batches):
+        for batch, encoded in encoded_texts(pair_index_encoder(tokenizer), batches, SLICE_BYTES):
             rows: list[tuple] = []
             for row, doc_id in enumerate(batch.column(0).to_pylist()):
                 ids = np.append(encoded.text_ids(row), end_id).astype("<u4")
