@@ -109,10 +109,10 @@ def whitened_components(embeddings: DataFrame, components: int = 16) -> DataFram
 
 
 def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every web page, read the archives back and describe each record found."""
+    """Archive every web page, read the archives back and describe each record found; damage is logged in a table."""
     path = run_folder(spark, "page-archives")
     write_archives(_table(spark, data_dir, "pages"), path)
-    return archived_pages(read_archives(spark, path))
+    return archived_pages(read_archives(spark, path), run_folder(spark, "archive-gaps"))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from contrail.llm.storage import stored
 
-RECORDS_PER_FILE = 5_000
+FILE_BYTES = 64 << 20  # payloads of an archive before compression, on average
+RECORD_BYTES = 512  # about what the headers of a record take
 GZIP_START = b"\x1f\x8b\x08"
 VERSION_LINE = re.compile(rb"WARC/\d\.\d\r?\n")
 HEADER_END = re.compile(rb"\r?\n\r?\n")
@@ -170,20 +171,22 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
 
 
-def write_archives(pages: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+def write_archives(pages: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
     """Write a record for each row of ``pages(page_id, url, html)`` to compressed archives in the new folder ``path``.
 
     Of rows with equal payloads, that with the largest ``page_id`` is written in
     full and the others revisit it. A null page is empty; a null ``page_id``
     counts as the smallest. Rows that repeat the largest id and its payload are
-    all written in full. An empty table gives a folder without records.
+    all written in full. An empty table gives a folder without records. A file gets
+    as many records as take about ``file_bytes`` at the mean size of a payload.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
     pages = pages.withColumn("order", F.coalesce("page_id", F.lit(-(2**63)))).withColumn("digest", sha1_base32(F.col("payload")))
     narrow = stored(pages.withColumn("size", F.octet_length("payload")).drop("payload"), "page-digests")
-    leaders = stored(narrow.groupBy("digest").agg(F.max("order").alias("leader")), "page-leaders")
-    revisits = narrow.join(leaders, "digest").where(F.col("order") != F.col("leader")).withColumn("payload", F.lit(None).cast("string"))
+    leaders = stored(narrow.groupBy("digest").agg(F.max("order").alias("leader"), F.max("size").alias("full_size")), "page-leaders")
+    mean_size = leaders.agg(F.avg("full_size")).first()[0] or 0
+    revisits = narrow.join(leaders.drop("full_size"), "digest").where(F.col("order") != F.col("leader")).withColumn("payload", F.lit(None).cast("string"))
     # Only payloads written in full move, and by page, so copies of one don't meet in a task.
     first = leaders.select("digest", F.col("leader").alias("order")).hint("shuffle_hash")
     full = pages.join(first, ["order", "digest"], "left_semi").withColumn("size", F.octet_length("payload")).withColumn("leader", F.col("order"))
@@ -195,28 +198,36 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = RECORDS_
         .select(F.col("member").cast("string"))
         .write.option("lineSep", EMPTY_MEMBER.decode("latin-1"))
         .option("encoding", "ISO-8859-1")
-        .option("maxRecordsPerFile", records_per_file)
+        .option("maxRecordsPerFile", max(1, int(file_bytes / (mean_size + RECORD_BYTES))))
         .text(path)
     )
 
 
-def archived_pages(archives: DataFrame) -> DataFrame:
-    """``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` of the records that :func:`read_archives` found.
-
-    Size and digest of a payload in the archive are taken from the payload
-    itself, those of a revisit from its headers.
-    """
-
+def _page_columns() -> dict[str, Column]:
     def page(name: str) -> Column:
         return F.regexp_extract(F.col("headers")[name], r"<urn:page:(-?\d+)>", 1).try_cast("long")
 
     revisit = F.col("headers")["warc-type"] == "revisit"
-    return archives.where("problem IS NULL").select(
-        page("warc-record-id").alias("page_id"),
-        F.when(revisit, F.col("headers")["x-payload-length"].cast("long")).otherwise(F.octet_length("payload")).alias("payload_bytes"),
-        F.when(revisit, F.substring_index(F.col("headers")["warc-payload-digest"], ":", -1))
-        .otherwise(sha1_base32(F.col("payload")))
-        .alias("payload_digest"),
-        F.col("headers")["warc-type"].alias("record_type"),
-        F.when(revisit, page("warc-refers-to")).alias("refers_to"),
-    )
+    own_digest = sha1_base32(F.col("payload"))
+    return {
+        "page_id": page("warc-record-id"),
+        "payload_bytes": F.when(revisit, F.col("headers")["x-payload-length"].cast("long")).otherwise(F.octet_length("payload")),
+        "payload_digest": F.when(revisit, F.substring_index(F.col("headers")["warc-payload-digest"], ":", -1)).otherwise(own_digest),
+        "record_type": F.col("headers")["warc-type"],
+        "refers_to": F.when(revisit, page("warc-refers-to")),
+    }
+
+
+def archived_pages(archives: DataFrame, gaps_path: str) -> DataFrame:
+    """``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` of the records that :func:`read_archives` found.
+
+    Size and digest of a payload in the archive are taken from the payload
+    itself, those of a revisit from its headers. The gaps go to the new table
+    ``gaps_path`` with ``path``, ``at``, ``bytes`` and ``problem``, so that damaged
+    bytes can be looked at or fetched again; without damage it has no rows. The
+    archives are read once for both.
+    """
+    pages = _page_columns()
+    found = stored(archives.select("path", "at", "bytes", "problem", *[c.alias(name) for name, c in pages.items()]), "archive-contents")
+    found.where("problem IS NOT NULL").select("path", "at", "bytes", "problem").write.parquet(gaps_path)
+    return found.where("problem IS NULL").select(*pages)
