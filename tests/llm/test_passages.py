@@ -63,3 +63,17 @@ def test_changed_passages_whose_word_runs_others_have(spark, holders):
     found = {(p["doc_id"], p["earlier_id"]) for p in repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
     assert found <= set(pairs)
     assert len(found) >= 0.9 * len(pairs)
+
+
+def test_no_short_changed_passage_is_lost(spark):
+    """Fifty words with one changed, of which earlier documents hold thirty in a row on either side."""
+    rng = random.Random(11)
+    rows, pairs = [], set()
+    for base in range(0, 4000, 100):
+        passage = _words(rng, 50)
+        changed = [*passage[:25], "other", *passage[26:]]
+        rows += [(base + i, " ".join(_words(rng, 40) + part + _words(rng, 40))) for i, part in enumerate((passage[:30], passage[20:]))]
+        rows += [(base + 10 + i, " ".join(_words(rng, 40) + text + _words(rng, 40))) for i, text in enumerate((passage, changed))]
+        pairs.add((base + 11, base + 10))
+    found = {(p["doc_id"], p["earlier_id"]) for p in repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == pairs
