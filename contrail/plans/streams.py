@@ -28,7 +28,7 @@ from contrail.streaming.archive import (
     write_offset_archive,
 )
 from contrail.streaming.changelog import read_changelog, read_state_snapshot, run_to_end, start_changelog
-from contrail.streaming.counters import stream_route_counts
+from contrail.streaming.counters import few_state_partitions, stream_route_counts
 from contrail.streaming.jobs import live_delay_job, status_board, status_board_job, validated_route_count_job
 from contrail.streaming.windowed import stream_windowed_route_counts
 
@@ -63,7 +63,9 @@ def route_count_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "state-snapshot")
     checkpoint = f"{base}/checkpoint"
     records = event_topic(data_dir).read_stream(spark, "earliest", checkpoint)
-    run_to_end(start_changelog(stream_route_counts(records), f"{base}/changelog", checkpoint, CATCH_UP))
+    with few_state_partitions(spark):
+        query = start_changelog(stream_route_counts(records), f"{base}/changelog", checkpoint, CATCH_UP)
+    run_to_end(query)
     return read_state_snapshot(spark, checkpoint).select("origin", "destination", "flight_count")
 
 
@@ -141,7 +143,9 @@ def full_cycle_route_counts(spark: SparkSession, data_dir: str, cutover: datetim
     archived = read_offset_archive(spark, f"{base}/archive").select("value")
     batch = views.route_counts(ev.events_from_json(archived, "value", ("origin", "destination")))
     live = stream_route_counts(stream_topic_from(spark, topic, cut, f"{base}/checkpoint"))
-    run_to_end(start_changelog(live, f"{base}/changelog", f"{base}/checkpoint", CATCH_UP))
+    with few_state_partitions(spark):
+        query = start_changelog(live, f"{base}/changelog", f"{base}/checkpoint", CATCH_UP)
+    run_to_end(query)
     log = read_changelog(spark, f"{base}/changelog", "origin string, destination string, flight_count bigint")
     merged = serving.add_batch_and_live(batch, serving.latest_from_changelog(log, ["origin", "destination"]))
     sink_parquet(merged, f"{base}/serving")

@@ -11,7 +11,7 @@ from contrail.operators import board, serving, views
 from contrail.sinks.topics import publish_stream
 from contrail.sources.topics import stream_topic_latest, stream_topic_replay
 from contrail.streaming.changelog import start_changelog, start_console
-from contrail.streaming.counters import count_lines, stream_route_counts, stream_valid_route_counts
+from contrail.streaming.counters import count_lines, few_state_partitions, stream_route_counts, stream_valid_route_counts
 from contrail.streaming.tables import CurrentTable
 
 
@@ -41,7 +41,8 @@ def route_count_stream_job(
         key.alias("key"),
         route_counts_to_json(F.col("origin"), F.col("destination"), F.col("flight_count")).alias("value"),
     )
-    return publish_stream(messages, sink, checkpoint, "update", trigger)
+    with few_state_partitions(spark):
+        return publish_stream(messages, sink, checkpoint, "update", trigger)
 
 
 def validated_route_count_job(
@@ -62,15 +63,16 @@ def validated_route_count_job(
     counts in the checkpoint, is named ``store_name``.
     """
     counts = count_lines(stream_valid_route_counts(stream_topic_replay(spark, source, checkpoint)))
-    if changelog:
-        return start_changelog(counts, changelog, checkpoint, trigger, name=store_name)
-    if topic is not None:
-        messages = counts.select(
-            F.col("route").alias("key"),
-            F.to_json(F.struct("route", "flight_count")).alias("value"),
-        )
-        return publish_stream(messages, topic, checkpoint, "update", trigger)
-    return start_console(counts.select("line"), checkpoint, trigger)
+    with few_state_partitions(spark):
+        if changelog:
+            return start_changelog(counts, changelog, checkpoint, trigger, name=store_name)
+        if topic is not None:
+            messages = counts.select(
+                F.col("route").alias("key"),
+                F.to_json(F.struct("route", "flight_count")).alias("value"),
+            )
+            return publish_stream(messages, topic, checkpoint, "update", trigger)
+        return start_console(counts.select("line"), checkpoint, trigger)
 
 
 def totals_table(path: str, buckets: int = 8) -> CurrentTable:

@@ -10,7 +10,7 @@ from contrail.schema import TOPIC_RECORD_SCHEMA
 from contrail.sources.topics import TopicFolder, _kafka_offsets, offsets_at, stream_topic_from
 from contrail.streaming.archive import archived_end_offsets, read_offset_archive, read_raw_archive, start_offset_archive, start_raw_archive
 from contrail.streaming.changelog import read_changelog, read_state_changes, read_state_snapshot, run_to_end, start_changelog
-from contrail.streaming.counters import stream_route_counts
+from contrail.streaming.counters import STATE_PARTITIONS, stream_route_counts
 from contrail.streaming.jobs import route_count_stream_job, validated_route_count_job
 from contrail.streaming.windowed import stream_windowed_route_counts
 from fixtures import DIRTY_PAYLOADS, GOLDEN_EVENTS
@@ -165,3 +165,16 @@ def test_windowed_stream_drops_records_behind_the_watermark(spark, scratch_dir):
     )
     got = {r["window_start"].strftime("%H:%M"): r["flight_count"] for r in serving.latest_from_changelog(log, ["window_start", "origin", "destination"]).collect()}
     assert got == {"12:00": 2, "11:00": 1}
+
+
+def test_state_of_the_route_counters_does_not_follow_the_shuffle_partitions(spark, scratch_dir):
+    events, checkpoint = TopicFolder(f"{scratch_dir}/events"), f"{scratch_dir}/checkpoint"
+    _append(make_records(spark, GOLDEN_EVENTS), events)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        query = run_to_end(validated_route_count_job(spark, events, checkpoint, changelog=f"{scratch_dir}/log", trigger=CATCH_UP))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == STATE_PARTITIONS
