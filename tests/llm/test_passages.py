@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from contrail.llm.repeated_passages import LEAST_WORDS, repeated_passages
+from contrail.llm.repeated_passages import LEAST_WORDS, ends_of_repeats, repeated_passages
 
 DOCS = "doc_id long, text string"
 
@@ -77,3 +78,21 @@ def test_no_short_changed_passage_is_lost(spark):
         pairs.add((base + 11, base + 10))
     found = {(p["doc_id"], p["earlier_id"]) for p in repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
     assert found == pairs
+
+
+def test_a_repeated_word_gives_few_pieces():
+    place = np.arange(5, 1005)
+    kept = np.sort(place[ends_of_repeats(np.full(1000, 7), np.full(1000, 1), place)])
+    assert len(kept) <= 82 and kept[0] == 5 and kept[-1] == 1004 and np.diff(kept).max() < 25
+    apart = ends_of_repeats(np.array([7, 7, 8, 7]), np.array([1, 2, 1, 1]), np.array([3, 4, 5, 6]))
+    assert sorted(apart) == [0, 1, 2, 3]
+
+
+def test_changed_passage_beside_a_repeated_word(spark):
+    """Later texts share a repeated word and what follows, but for one word; an earlier one only repeats the word."""
+    rng = random.Random(13)
+    tail = _words(rng, 24)
+    changed = [*tail[:4], "other", *tail[5:]]
+    texts = [["so"] * 40 + _words(rng, 60), _words(rng, 20) + ["so"] * 45 + tail, _words(rng, 333) + ["so"] * 45 + changed]
+    found = repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], DOCS)).collect()
+    assert (2, 1) in {(p["doc_id"], p["earlier_id"]) for p in found}
