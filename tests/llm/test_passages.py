@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from contrail.llm import repeated_passages as passages_module
 from contrail.llm.repeated_passages import LEAST_WORDS, ends_of_repeats, repeated_passages
 
 DOCS = "doc_id long, text string"
@@ -96,3 +97,33 @@ def test_changed_passage_beside_a_repeated_word(spark):
     texts = [["so"] * 40 + _words(rng, 60), _words(rng, 20) + ["so"] * 45 + tail, _words(rng, 333) + ["so"] * 45 + changed]
     found = repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], DOCS)).collect()
     assert (2, 1) in {(p["doc_id"], p["earlier_id"]) for p in found}
+
+
+def test_texts_that_only_repeat_the_same_word_are_not_compared(spark, monkeypatch):
+    rng = random.Random(17)
+    compare, pairs = passages_module._changed_passages, []
+
+    def counted(docs, candidates):
+        pairs.append(candidates.count())
+        return compare(docs, candidates)
+
+    monkeypatch.setattr(passages_module, "_changed_passages", counted)
+    rows = [(i, " ".join(_words(rng, 60) + ["so"] * (20 + i) + _words(rng, 60))) for i in range(29)]
+    assert repeated_passages(spark.createDataFrame(rows, DOCS)).collect() == []
+    assert pairs == [0, 0]
+
+
+@pytest.mark.parametrize("turned", [False, True])
+def test_changed_passages_with_no_other_run_than_one_word(spark, turned):
+    """The change is where the repeated word ends, or amid it; an earlier text only repeats the word."""
+    rng = random.Random(19)
+    rows, pairs = [], set()
+    for base, (before, after) in enumerate([(30, 0), (26, 0), (45, 0), (30, 8), (25, 19), (60, 0)]):
+        word, tail = f"so{base}", _words(rng, max(5, 49 - before - after))
+        passages = [[word] * before + [change] + [word] * after + tail for change in ("one", "other", word)]
+        texts = [_words(rng, 60) + [word] * 28 + _words(rng, 60), *(_words(rng, 60) + p + _words(rng, 60) for p in passages)]
+        rows += [(10 * base + i, " ".join(text[::-1] if turned else text)) for i, text in enumerate(texts)]
+        pairs |= {(10 * base + 2, 10 * base + 1), (10 * base + 3, 10 * base + 1)}
+    rows += [(100, " ".join(_words(rng, 60) + ["la"] * 60 + _words(rng, 60))), (101, " ".join(["la"] * 30 + ["other"] + ["la"] * 25))]
+    found = {(p["doc_id"], p["earlier_id"]) for p in repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert pairs | {(101, 100)} <= found
