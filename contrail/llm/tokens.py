op10_token_counts: encode new words together as one line

Symptom: Counting tokens took 607 CPU seconds a GB, nearly all of it in Python workers (596).
Evidence: Over half of the time went into the tokenizer library, which sets up each word as a text of its own; a known word took about as long as a new one. Turning Arrow strings into Python ones word by word came next.
Fix: Words that begin with a space are encoded as one line and told apart by the tokens that begin with a space, where the vocabulary makes that exact; other words go one by one as before. Strings leave Arrow in one step.
Effect: at 0.6 GB of input CPU 586 -> 466 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 46 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5163 -> 3540 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 142 -> 82 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 251 -> 201 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,12 +12,12 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from contrail.llm.words import text_slices
 
@@ -31,6 +31,25 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+# One space in front and no white space at the end, so a line of such words is cut again at its spaces.
+_SPACED_WORD = re.compile(r" [^ ]*[\S\x1c-\x1f]")
+BYTE_LEVEL_SPACE = "Ġ"  # how byte-level vocabularies write a space
+
+
+def _space_tokens(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Which ids begin with a space; None if these don't show where the words of a line begin."""
+    split, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+    byte_level = isinstance(split, pre_tokenizers.ByteLevel) and not split.add_prefix_space and tokenizer.normalizer is None
+    if not byte_level or any(t.lstrip or t.rstrip or " " in t.content for t in added.values()):
+        return None
+    vocab = tokenizer.get_vocab(with_added_tokens=True)
+    if BYTE_LEVEL_SPACE not in vocab:
+        return None
+    begins = np.zeros(max(vocab.values()) + 1, dtype=bool)
+    begins[[i for token, i in vocab.items() if token.startswith(BYTE_LEVEL_SPACE) and i not in added]] = True
+    return begins
+
+
 class WordTable:
     """Token ids of words, remembered while a task runs."""
 
@@ -38,6 +57,7 @@ class WordTable:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.space_tokens = _space_tokens(self.tokenizer)
         self.clear()
 
     def clear(self) -> None:
@@ -46,14 +66,27 @@ class WordTable:
         self.ends = np.zeros(1, dtype=np.int64)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``words``, one after the other, and how many each has."""
+        """The ids of all ``words``, one after the other, and how many each has.
+
+        The library's set-up for a text costs more than merging a word, so words
+        that begin with a space are encoded as one line where that can be undone.
+        """
         ids, lengths = [], []
         for start in range(0, len(words), BATCH_WORDS):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[start : start + BATCH_WORDS], add_special_tokens=False)]
-            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(lengths[-1].sum())))
+            texts, are_lines = [], []
+            for spaced, group in groupby(words[start : start + BATCH_WORDS], self._joins):
+                own = ["".join(group)] if spaced else list(group)
+                texts += own
+                are_lines += [spaced] * len(own)
+            for encoding, is_line in zip(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), are_lines):
+                found = np.array(encoding.ids, dtype=np.int32)
+                ids.append(found)
+                lengths.append(np.diff(np.flatnonzero(self.space_tokens[found]), append=len(found)) if is_line else [len(found)])
         return np.concatenate(ids), np.concatenate(lengths)
 
+    def _joins(self, word: str) -> bool:
+        return self.space_tokens is not None and _SPACED_WORD.fullmatch(word) is not None
+
     def make_room(self) -> None:
         """Start anew once there are too many words. Codes given out before mean nothing afterwards."""
         if len(self.codes) > CACHED_WORDS:
@@ -105,7 +138,8 @@ class EncodedTexts:
         words = encoded.dictionary
         size = len(words)
         table = np.zeros(size, dtype=np.int64)
-        names = [" " + w for w in words.take(pa.array(inner)).to_pylist()] + words.take(pa.array(first)).to_pylist()
+        inner_words, first_words = (words.take(pa.array(at)).to_numpy(zero_copy_only=False).tolist() for at in (inner, first))
+        names = [" " + w for w in inner_words] + first_words
         codes = encoder.lookup(names)
         table[inner] = codes[: len(inner)]
         self.codes = table[index]

@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from contrail.llm import tokens
 from contrail.llm.bpe import MergeTable, PairIndex, PairIndexEncoder, encoded_documents, encoding_digests
@@ -43,6 +43,30 @@ def test_ids_stay_right_when_the_table_is_full(monkeypatch, encoder):
     assert ids_of(encoder(path), texts) == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_new_words_are_encoded_as_few_texts():
+    encoder = WordTable(tokenizer_path("byte_bpe_50k.json"))
+    library, given = encoder.tokenizer, []
+
+    class Noted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Noted()
+    text = " ".join(f"word{i}, Ġ{i}" for i in range(500)) + " end\n"
+    assert ids_of(encoder, [text]) == [library.encode(text, add_special_tokens=False).ids]
+    assert len(given) < 10
+
+
+@pytest.mark.parametrize("token", [AddedToken("<gap>", lstrip=True), AddedToken("<gap>", rstrip=True), AddedToken(" <gap>"), AddedToken("<gap>")])
+def test_words_stay_apart_around_special_tokens(token, tmp_path):
+    library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    library.add_special_tokens([token])
+    library.save(str(tmp_path / "own.json"))
+    texts = ["a <gap>", "to be", "be <gap>", "x<gap>y or", "<gap>"]
+    assert ids_of(WordTable(str(tmp_path / "own.json")), texts) == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_counts_keep_every_row(spark):
     docs = spark.createDataFrame([(1, "to be"), (1, "to be"), (None, None), (2, "é")], "doc_id long, text string")
     rows = [tuple(r) for r in token_counts(docs, tokenizer_path("byte_bpe_50k.json")).collect()]
