@@ -41,8 +41,8 @@ _LOG_SCHEMA = "conv_id long, place long, step int, edit string, turn long, fault
 
 
 @lru_cache
-def _options(initial: str, must_go: bool, truncated: bool) -> tuple[tuple[int, int, int, str], ...]:
-    """(state before, state after, cost, edits) for the cheapest insertions and edit of one turn."""
+def _options(initial: str, must_go: bool, truncated: bool) -> list[list[tuple[int, int, str]]]:
+    """For each state before: (state after, cost, edits) for the cheapest insertions and edit of one turn."""
     best: dict[tuple[int, int], tuple[int, str]] = {}
     stays = TRUNCATED_COST if truncated else 0
     for start in range(len(FOLLOWING)):
@@ -57,7 +57,7 @@ def _options(initial: str, must_go: bool, truncated: bool) -> tuple[tuple[int, i
                     way = cost + len(inserted) * COSTS[INSERT], inserted + edit
                     best[start, after] = min(best.get((start, after), way), way)
             state, inserted = _inserted(state), inserted + INSERT
-    return tuple((before, after, *way) for (before, after), way in best.items())
+    return [[(after, *way) for (before, after), way in best.items() if before == start] for start in range(len(FOLLOWING))]
 
 
 def _inserted(state: int) -> int:
@@ -89,20 +89,20 @@ class Survivors:
     def add(self, initial: str, must_go: bool, truncated: bool) -> str:
         """Take in the next turn; returns the edits that are certain now."""
         best: dict[int, tuple[int, int, str, int]] = {}
-        for before, after, cost, edits in _options(initial if initial in FOLLOWING[0] or initial == "a" else "", must_go, truncated):
-            if before in self.found:
-                total, order, _ = self.found[before]
+        options = _options(initial if initial in FOLLOWING[0] or initial == "a" else "", must_go, truncated)
+        for before, (total, order, _) in self.found.items():
+            for after, cost, edits in options[before]:
                 way = total + cost, order, edits, before
                 if after not in best or way < best[after]:
                     best[after] = way
         hopeless = {x for x in best for y in best if best[x][0] > best[y][0] + IMITATION[y][x]}
         kept = sorted((way[1:], state) for state, way in best.items() if state not in hopeless)
-        builds = Counter(before for (_, _, before), _ in kept)
+        builds = [before for (_, _, before), _ in kept]
         old, self.found = self.found, {}
         extended = set()
         for order, ((_, edits, before), state) in enumerate(kept):
             node = old[before][2]
-            if builds[before] == 1 and node is not self.root and node.uses == 1 and node.edits == edits:
+            if builds.count(before) == 1 and node is not self.root and node.uses == 1 and node.edits == edits:
                 node.times += 1
                 extended.add(before)
             else:
@@ -175,6 +175,13 @@ def _faulty_turns(turns: DataFrame) -> DataFrame:
     )
 
 
+def _values(column: pa.Array) -> list:
+    """The values of a column, null as None, converted together; ``to_pylist`` makes an Arrow scalar of each first."""
+    if pa.types.is_integer(column.type):  # in NumPy, a null would make them floats
+        return column.to_pandas(integer_object_nulls=True).tolist()
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _batch(schema: pa.Schema, columns: dict[str, list | pa.Array], size: int) -> pa.RecordBatch:
     arrays = [pa.array(c, f.type) if isinstance(c := columns.get(f.name), list) else c if c is not None else pa.nulls(size, f.type) for f in schema]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
@@ -211,7 +218,7 @@ def _decided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         edits = {"conv_id": [], "place": [], "step": [], "edit": []}
         names = ("conv_id", "turn", "role", "digest", "fault", "repeats")
-        columns = [batch.column(name).to_pylist() for name in names]
+        columns = [_values(batch.column(name)) for name in names]
         places, faults = [], []
         for conv_id, turn, role, digest, fault, repeats in zip(*columns):
             if survivors is None or conv_id != conversation:
@@ -246,7 +253,7 @@ def _applied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     conversation, before, turn, place = object(), "", None, 0
     for batch in batches:
         rows = []
-        for conv_id, _, step, edit, *own in zip(*[c.to_pylist() for c in batch.columns]):
+        for conv_id, _, step, edit, *own in zip(*map(_values, batch.columns)):
             if conv_id != conversation:
                 conversation, before, place = conv_id, "", 0
             if step == 0:
@@ -289,7 +296,7 @@ def _reported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     report: _Report | None = None
     for batch in batches:
         done = []
-        for conv_id, _, *edit in zip(*[c.to_pylist() for c in batch.columns]):
+        for conv_id, _, *edit in zip(*map(_values, batch.columns)):
             if report is None or report.conv_id != conv_id:
                 if report:
                     done.append(report.row())

@@ -5,9 +5,10 @@ import heapq
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from contrail.llm.conversation_repair import COSTS, Survivors, repair_reports, repaired_turns
+from contrail.llm.conversation_repair import COSTS, Survivors, _values, repair_reports, repaired_turns
 
 SCHEMA = "conv_id long, turn long, role string, text string, place string"
 
@@ -63,6 +64,23 @@ def test_little_stays_open_in_a_long_conversation():
     assert survivors.finish() == "D" + "R" * 100_000
 
 
+@pytest.mark.parametrize("values", [[1, None, 2**62 + 1], [None, None], ["é\0", None, ""], [True, None, False], []])
+def test_columns_keep_nulls_and_long_numbers(values):
+    kinds = {int: pa.int64(), str: pa.string(), bool: pa.bool_()}
+    column = pa.array(values, kinds[type(values[0])] if values and values[0] is not None else pa.int64())
+    assert _values(column) == values
+    assert [type(v) for v in _values(column)] == [type(v) for v in values]
+
+
+def test_numbers_beside_missing_ones_stay_exact(spark):
+    large = 2**60 + 1
+    rows = [(large, None, "user", "Hi.", "x"), (large, large, "assistant", "Hello.", "x"), (large, large + 2, "user", "Hi.", "x")]
+    edits = repaired_turns(spark.createDataFrame(rows, SCHEMA)).orderBy("place").collect()
+    assert [(e.conv_id, e.turn, e.edit, e.fault) for e in edits] == [
+        (large, None, "K", None), (large, large, "K", None), (large, large + 2, "D", "duplicate")
+    ]
+
+
 def test_repairs_of_whole_conversations(spark):
     rows = [
         (1, 0, "system", "Be kind.", "x"), (1, 1, "user", "Hi!", "x"), (1, 3, "assistant", "Hello.", "x"),
